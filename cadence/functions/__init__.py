@@ -10,12 +10,14 @@ from cadence.functions.columns import (
     partial_date_parts,
     round_half_up,
     round_ratio,
+    simple_lower,
     strip_whitespace,
     surrogate_key,
     threshold_tier,
     timestamp_lit,
     to_decimal,
     trim_spaces,
+    utc_date,
 )
 
 __all__ = [
@@ -28,10 +30,12 @@ __all__ = [
     "partial_date_parts",
     "round_half_up",
     "round_ratio",
+    "simple_lower",
     "strip_whitespace",
     "surrogate_key",
     "threshold_tier",
     "timestamp_lit",
     "to_decimal",
     "trim_spaces",
+    "utc_date",
 ]

@@ -141,3 +141,20 @@ def hours_between(later: Column, earlier: Column) -> Column:
     """Exact hours from ``earlier`` to ``later`` as a decimal (microsecond precision)."""
     micros = F.unix_micros(later) - F.unix_micros(earlier)
     return micros.cast(DecimalType(38, 0)) / F.lit(Decimal(3_600_000_000))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros = F.unix_micros(col_of(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def simple_lower(c: str | Column) -> Column:
+    """Lower-case by Unicode simple case mapping.
+
+    Spark's ``lower`` applies two context rules of full case mapping:
+    a final capital sigma becomes a final small sigma, and a dotted capital I
+    becomes two characters. Mapping those two letters first makes the
+    result a character-by-character mapping.
+    """
+    return F.lower(F.translate(col_of(c), "\u03a3\u0130", "\u03c3i"))

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions import col_of, hours_between, timestamp_lit
+from cadence.functions.columns import col_of, hours_between, timestamp_lit
 from cadence.operators.ranking import exact_quantiles
 
 
@@ -363,5 +362,5 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 __all__ = [n for n in dir() if n.startswith("check_")] + [
-    "distribution_statistics", "outside", "value_text", "Decimal",
+    "distribution_statistics", "outside", "value_text",
 ]

@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType
 from cadence.functions import (
     first_match,
     round_ratio,
+    simple_lower,
     strip_whitespace,
     surrogate_key,
     threshold_tier,
@@ -29,7 +30,7 @@ CREDIT_SEPARATORS = [r" feat\.? ", r" ft\.? ", r" featuring "]
 def dedup_key_columns() -> list[Column]:
     """Normalised (name, artist, album): lower-cased, space-trimmed, NULL album as ''."""
     def norm(c: str) -> Column:
-        return F.lower(F.btrim(F.col(c), F.lit(" ")))
+        return simple_lower(F.btrim(F.col(c), F.lit(" ")))
 
     return [norm("track_name"), norm("artist_names_raw"), F.coalesce(norm("album_name"), F.lit(""))]
 
@@ -259,7 +260,7 @@ def artist_profile(credits: DataFrame) -> DataFrame:
     and distinct counts are split by Spark on (artist, value), which spreads
     a hot artist over many tasks.
     """
-    grouped = credits.groupBy(F.lower("artist_name").alias("artist_name_normalized")).agg(
+    grouped = credits.groupBy(simple_lower("artist_name").alias("artist_name_normalized")).agg(
         F.min("artist_name").alias("artist_name"),
         F.count_distinct("track_id").alias("track_count"),
         F.sum(F.col("popularity_score").cast(DecimalType(38, 0))).alias("_pop_sum"),

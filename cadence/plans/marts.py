@@ -357,37 +357,39 @@ FACT_EXTRA_COLUMNS = [
 ]
 
 
-def fct_tracks(
-    enriched: DataFrame,
-    genres: DataFrame,
-    countries: DataFrame,
-    labels: DataFrame,
-    dates: DataFrame,
-    now: datetime,
-) -> DataFrame:
-    """Every enriched track with its dimension keys; a miss or NULL leaves the key NULL.
+def release_month_key(year: Column, month: Column, first_year: int = 2015, last_year: int = 2025) -> Column:
+    """``dim_date`` key of (year, month), NULL when the month is outside the calendar spine."""
+    inside = year.between(first_year, last_year) & month.between(1, 12)
+    return F.when(inside, surrogate_key(F.format_string("%04d-%02d-01 00:00:00", year, month)))
+
 
-    Each lookup is a left join against a dimension projected to (natural
-    key, surrogate key). Dimensions are one row per key, so the row count is
-    unchanged.
+def natural_key_lookup(natural: Column, blank_is_missing: bool = False) -> Column:
+    """Surrogate key of a dimension row from its natural key, NULL for a NULL key.
+
+    Dimension keys are deterministic hashes of their natural key, and every
+    dimension is built from the same enriched rows as the fact, so the key
+    of each non-NULL value is known without joining the dimension. The
+    relationship checks of the suite confirm that every key exists.
     """
-    g = genres.select(F.col("genre_name").alias("_g"), "genre_sk")
-    c = countries.select(F.col("country_code").alias("_c"), "country_sk")
-    lab = labels.select(F.col("label_name").alias("_l"), "label_sk")
-    d = dates.select(F.col("year").alias("_y"), F.col("month").alias("_m"), F.col("date_sk").alias("release_date_sk"))
-    fact = (
-        enriched.join(g, F.col("genre") == F.col("_g"), "left")
-        .join(c, F.col("country") == F.col("_c"), "left")
-        .join(lab, F.col("record_label") == F.col("_l"), "left")
-        .join(d, (F.col("release_year") == F.col("_y")) & (F.col("release_month") == F.col("_m")), "left")
-    )
-    return fact.select(
+    present = natural.isNotNull() & (natural != "") if blank_is_missing else natural.isNotNull()
+    return F.when(present, surrogate_key(natural))
+
+
+def fct_tracks(enriched: DataFrame, now: datetime) -> DataFrame:
+    """Every enriched track with genre, country, label and release-month keys.
+
+    One projection over the enriched rows, no join: keys are the same
+    deterministic hashes the dimensions use (labels skip the empty text, as
+    the label dimension does), and the release month resolves against the
+    2015-2025 month spine.
+    """
+    return enriched.select(
         surrogate_key("track_id").alias("track_sk"),
         "track_id",
-        "genre_sk",
-        "country_sk",
-        "label_sk",
-        "release_date_sk",
+        natural_key_lookup(F.col("genre")).alias("genre_sk"),
+        natural_key_lookup(F.col("country")).alias("country_sk"),
+        natural_key_lookup(F.col("record_label"), blank_is_missing=True).alias("label_sk"),
+        release_month_key(F.col("release_year"), F.col("release_month")).alias("release_date_sk"),
         "track_name",
         F.col("artist_names_raw").alias("artists"),
         "genre",
@@ -402,7 +404,7 @@ def fct_tracks(
     )
 
 
-def fct_streaming_metrics(fact: DataFrame, genres: DataFrame, countries: DataFrame) -> DataFrame:
+def fct_streaming_metrics(fact: DataFrame) -> DataFrame:
     """Aggregate fact by (genre, country, release_year), all three non-NULL."""
     n = F.col("track_count")
     agg = (
@@ -432,9 +434,9 @@ def fct_streaming_metrics(fact: DataFrame, genres: DataFrame, countries: DataFra
             _share(F.col("valence_category").isin("Very Positive", "Positive"), "positive_mood_count"),
         )
     )
-    g = genres.select(F.col("genre_name").alias("_g"), "genre_sk")
-    c = countries.select(F.col("country_code").alias("_c"), "country_sk")
-    joined = agg.join(g, F.col("genre") == F.col("_g"), "left").join(c, F.col("country") == F.col("_c"), "left")
+    joined = agg.withColumn("genre_sk", natural_key_lookup(F.col("genre"))).withColumn(
+        "country_sk", natural_key_lookup(F.col("country"))
+    )
     return joined.select(
         surrogate_key("genre", "country", "release_year").alias("metric_sk"),
         "genre",

@@ -65,13 +65,24 @@ class TrackWarehouse:
 
     @cached_property
     def fct_tracks(self) -> DataFrame:
-        return marts.fct_tracks(
-            self.enriched, self.dim_genres, self.dim_countries, self.dim_labels, self.dim_date, self.ctx.now
-        )
+        return marts.fct_tracks(self.enriched, self.ctx.now)
 
     @cached_property
     def fct_streaming_metrics(self) -> DataFrame:
-        return marts.fct_streaming_metrics(self.fct_tracks, self.dim_genres, self.dim_countries)
+        return marts.fct_streaming_metrics(self.fct_tracks)
+
+    def share_enriched(self) -> "TrackWarehouse":
+        """Checkpoint the enriched model when several marts of one action read it.
+
+        The checkpoint is written to the session's shared checkpoint folder,
+        which cuts the lineage: the marts read the stored rows instead of
+        re-running deduplication and the rank jobs once each.
+        """
+        from cadence.sources.storage import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.spark)
+        self.__dict__["enriched"] = self.enriched.checkpoint(eager=True)
+        return self
 
     def replace(self, **models: DataFrame) -> None:
         """Swap built models for stored copies (for example after writing them once)."""
