@@ -2,18 +2,44 @@
 
 Each ``<job>.sql`` file beside this module states, in portable SQL over the
 input tables (registered as views under their table names), the result of the
-job of the same name. Tests run the SQL in an embedded engine and compare.
+job of the same name. A file may begin with one of two directives:
+
+* ``-- with: warehouse_models``: the file runs after the common table
+  expressions of ``warehouse_models.sql`` (staged, dedup, enriched, ...);
+* ``-- with-file: <job>``: the file runs with that job's statement available
+  as the table ``results``.
+
+Tests run the statements in an embedded engine and compare them with the jobs.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+PRELUDE = "warehouse_models"
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> SQL text, for every ``.sql`` file shipped with the package."""
+
+def _raw() -> dict[str, str]:
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+    return out
+
+
+def _compose(name: str, texts: dict[str, str]) -> str:
+    text = texts[name]
+    first, _, rest = text.partition("\n")
+    if first.strip() == f"-- with: {PRELUDE}":
+        return f"WITH {texts[PRELUDE]}\n{rest}"
+    for line in text.splitlines():
+        if line.startswith("-- with-file:"):
+            source = line.split(":", 1)[1].strip()
+            return f"WITH results AS (\n{_compose(source, texts)}\n)\n{text}"
+    return text
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> complete SQL text, for every statement shipped with the package."""
+    texts = _raw()
+    return {name: _compose(name, texts) for name in sorted(texts) if name != PRELUDE}

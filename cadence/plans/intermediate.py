@@ -99,11 +99,11 @@ def genre_statistics(deduplicated: DataFrame) -> DataFrame:
             "genre",
             "_pop_sum",
             "_pop_n",
-            F.when(F.col("_pop_n") > 0, (F.col("_pop_sum") / F.col("_pop_n")).cast("double")).alias(
+            F.when(F.col("_pop_n") > 0, F.col("_pop_sum").cast("double") / F.col("_pop_n")).alias(
                 "genre_avg_popularity"
             ),
             F.when(
-                F.col("_streams_n") > 0, (F.col("_streams_sum") / F.col("_streams_n")).cast("double")
+                F.col("_streams_n") > 0, F.col("_streams_sum").cast("double") / F.col("_streams_n")
             ).alias("genre_avg_streams"),
             "genre_track_count",
         )
