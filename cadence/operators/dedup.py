@@ -1,10 +1,15 @@
 """Keep the best row per key without windowing over whole groups.
 
 A ``row_number()`` window sorts every group inside one task, so a key holding
-a third of the rows would land in a single task. Here the best row is chosen
-with ``min`` over a struct whose leading fields encode the ordering; Spark
-combines it map-side, so each task ships at most one candidate per key and
+a third of the rows (a track delivered over and over) would land in a single
+task. Here the best row is chosen with ``min_by`` over a sort key; Spark
+combines it map-side, so each task ships at most one candidate per key, and
 the group size is counted in the same aggregate.
+
+The sort key is one text value whose byte order equals the requested order:
+each integer term is written as fixed-width hexadecimal (sign bit flipped, all
+bits inverted for a descending term) behind a NULL flag, and an optional text
+term comes last. Comparing two keys is one ``memcmp`` in generated code.
 """
 
 from __future__ import annotations
@@ -15,24 +20,46 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SIGN_BIT = -9223372036854775808
+
 
 @dataclass(frozen=True)
 class SortKey:
-    """One ordering term: a column, its direction and where NULLs go."""
+    """One ordering term: a column, its direction and where NULLs go.
+
+    Integer and timestamp-as-micros columns may take either direction; a text
+    column may only be the last term and only ascending.
+    """
 
     column: str
     descending: bool = False
     nulls_last: bool = True
+    text: bool = False
 
 
-def _ascending_terms(key: SortKey) -> list[Column]:
-    """Struct fields whose ascending order equals the requested order."""
+def _term(key: SortKey) -> Column:
     c = F.col(key.column)
-    null_flag = c.isNull() if key.nulls_last else c.isNotNull()
+    null_flag = F.when(c.isNull(), F.lit("1" if key.nulls_last else "0")).otherwise(
+        F.lit("0" if key.nulls_last else "1")
+    )
+    if key.text:
+        if key.descending:
+            raise ValueError("a text term can only be ascending")
+        return F.concat(null_flag, F.coalesce(c, F.lit("")))
+    v = c.cast("long")
     if key.descending:
-        # Bitwise NOT reverses the order of every integer without overflow.
-        return [null_flag, F.bitwise_not(c)]
-    return [null_flag, c]
+        v = F.bitwise_not(v)
+    # Flipping the sign bit makes unsigned hexadecimal order equal signed order.
+    ordered = F.lpad(F.hex(v.bitwiseXOR(F.lit(_SIGN_BIT))), 16, "0")
+    return F.concat(null_flag, F.coalesce(ordered, F.lit("")))
+
+
+def sort_key(order: Sequence[SortKey]) -> Column:
+    """A text value whose ascending byte order is the order of ``order``."""
+    for key in order[:-1]:
+        if key.text:
+            raise ValueError("a text term must be the last term")
+    return F.concat(*[_term(k) for k in order])
 
 
 def keep_best(
@@ -44,24 +71,21 @@ def keep_best(
 ) -> DataFrame:
     """One row per key: the first row under ``order``, plus the group's row count.
 
-    ``keys`` are expressions (for normalised keys); rows whose order terms
-    tie are separated by the remaining columns, so the choice is
-    deterministic. Only integral columns may be sorted descending.
+    ``keys`` are expressions (for normalised keys). Rows tied on every term
+    of ``order`` are interchangeable; any one of them is kept.
     """
     names = list(key_names or [f"_key{i}" for i in range(len(keys))])
     cols = df.columns
-    keyed = df.select(*[k.alias(n) for k, n in zip(keys, names)], *[F.col(f"`{c}`") for c in cols])
-    terms: list[Column] = []
-    for i, key in enumerate(order):
-        for j, t in enumerate(_ascending_terms(key)):
-            terms.append(t.alias(f"_o{i}_{j}"))
-    row = F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row")
-    best = F.min(F.struct(*terms, row)).alias("_best")
-    aggs = [best]
+    keyed = df.select(
+        *[k.alias(n) for k, n in zip(keys, names)],
+        F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"),
+        sort_key(order).alias("_order"),
+    )
+    aggs = [F.min_by("_row", "_order").alias("_best")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     grouped = keyed.groupBy(*names).agg(*aggs)
-    out = [F.col(f"_best._row.`{c}`").alias(c) for c in cols]
+    out = [F.col(f"_best.`{c}`").alias(c) for c in cols]
     if count_col:
         out.append(F.col(count_col))
     return grouped.select(*out)

@@ -45,9 +45,20 @@ def value_ranks(
     group with a smaller value (NULL counted as largest).
     """
     groups = list(groups)
-    n_buckets = buckets or _default_buckets(df)
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    return value_ranks_from_counts(counts, value, groups, buckets or _default_buckets(df))
+
+
+def value_ranks_from_counts(
+    counts: DataFrame,
+    value: str,
+    groups: Sequence[str] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """``value_ranks`` over a table already counted per distinct (groups, value) in ``_cnt``."""
+    groups = list(groups)
+    n_buckets = buckets or _default_buckets(counts)
     keys = groups + [value]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
     order = [F.col(k).asc_nulls_last() for k in keys]
     ranged = counts.repartitionByRange(n_buckets, *order).withColumn(
         "_bucket", F.spark_partition_id()

@@ -17,7 +17,12 @@ from cadence.functions import (
     threshold_tier,
 )
 from cadence.operators.dedup import SortKey, keep_best
-from cadence.operators.ranking import exact_percent_rank
+from cadence.operators.ranking import (
+    exact_percent_rank,
+    percent_rank_2dp,
+    rank_at_least,
+    value_ranks_from_counts,
+)
 from cadence.plans import tiers
 from cadence.plans.staging import STAGED_COLUMNS
 
@@ -38,7 +43,7 @@ def dedup_key_columns() -> list[Column]:
 DEDUP_ORDER = [
     SortKey("popularity_score", descending=True),
     SortKey("streaming_counts", descending=True),
-    SortKey("track_id"),
+    SortKey("track_id", text=True),
 ]
 
 
@@ -83,20 +88,35 @@ def duplicate_group_audit(staged: DataFrame, deduplicated: DataFrame) -> DataFra
     )
 
 
-def genre_statistics(deduplicated: DataFrame) -> DataFrame:
-    """Per exact genre text: mean popularity, mean streams and size, with exact sums."""
+def genre_popularity_counts(deduplicated: DataFrame) -> DataFrame:
+    """Rows, and stream sums, per (exact genre, popularity); NULL genres form one group.
+
+    This small table carries everything the genre statistics and the
+    within-genre popularity ranks need, so the deduplicated rows are
+    aggregated once for both.
+    """
+    return deduplicated.groupBy("genre", "popularity_score").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.sum(F.col("streaming_counts").cast(DecimalType(38, 0))).alias("_ss"),
+        F.count("streaming_counts").alias("_sn"),
+    )
+
+
+def genre_statistics(counts: DataFrame) -> DataFrame:
+    """Per non-NULL genre: mean popularity, mean streams and size, with exact sums."""
+    pop = F.col("popularity_score")
     return (
-        deduplicated.where(F.col("genre").isNotNull())
-        .groupBy("genre")
+        counts.where(F.col("genre").isNotNull())
+        .groupBy(F.col("genre").alias("_stats_genre"))
         .agg(
-            F.sum(F.col("popularity_score").cast(DecimalType(38, 0))).alias("_pop_sum"),
-            F.count("popularity_score").alias("_pop_n"),
-            F.sum(F.col("streaming_counts").cast(DecimalType(38, 0))).alias("_streams_sum"),
-            F.count("streaming_counts").alias("_streams_n"),
-            F.count(F.lit(1)).alias("genre_track_count"),
+            F.sum(pop.cast(DecimalType(38, 0)) * F.col("_cnt")).alias("_pop_sum"),
+            F.sum(F.when(pop.isNotNull(), F.col("_cnt"))).alias("_pop_n"),
+            F.sum("_ss").alias("_streams_sum"),
+            F.sum("_sn").alias("_streams_n"),
+            F.sum("_cnt").alias("genre_track_count"),
         )
         .select(
-            "genre",
+            "_stats_genre",
             "_pop_sum",
             "_pop_n",
             F.when(F.col("_pop_n") > 0, F.col("_pop_sum").cast("double") / F.col("_pop_n")).alias(
@@ -121,29 +141,49 @@ def relative_popularity(pop: Column, pop_sum: Column, pop_n: Column) -> Column:
     )
 
 
-def with_genre_statistics(deduplicated: DataFrame) -> DataFrame:
-    """Attach genre mean popularity, mean streams, size and relative popularity.
+GENRE_COLUMNS = [
+    "genre_avg_popularity", "genre_avg_streams", "genre_track_count", "relative_popularity",
+    "popularity_percentile_in_genre", "is_genre_hit",
+]
+
 
-    The statistics table has one row per genre; adaptive execution broadcasts
-    it when small and otherwise shuffles, so no size is assumed.
+def with_genre_context(deduplicated: DataFrame) -> DataFrame:
+    """Attach genre statistics, relative popularity and the within-genre percent rank.
+
+    One aggregate of the rows by (genre, popularity) feeds both the genre
+    statistics and the exact rank; the combined table, one row per
+    (genre, popularity), is joined back once. Adaptive execution broadcasts
+    it when its measured size is small and otherwise shuffles both sides.
     """
-    stats = genre_statistics(deduplicated).withColumnRenamed("genre", "_stats_genre")
-    joined = deduplicated.join(stats, F.col("genre") == F.col("_stats_genre"), "left")
-    return joined.withColumn(
+    counts = genre_popularity_counts(deduplicated)
+    ranks = value_ranks_from_counts(
+        counts.select("genre", "popularity_score", "_cnt"), "popularity_score", ["genre"]
+    )
+    ranks = ranks.select(
+        F.col("genre").alias("_rk_genre"),
+        F.col("popularity_score").alias("_rk_pop"),
+        percent_rank_2dp(F.col("_before"), F.col("_group_n")).alias("popularity_percentile_in_genre"),
+        rank_at_least(F.col("_before"), F.col("_group_n"), HIT_RANK).alias("is_genre_hit"),
+    )
+    stats = genre_statistics(counts)
+    context = ranks.join(stats, F.col("_rk_genre") == F.col("_stats_genre"), "left").withColumn(
         "relative_popularity",
-        relative_popularity(F.col("popularity_score"), F.col("_pop_sum"), F.col("_pop_n")),
-    ).drop("_stats_genre", "_pop_sum", "_pop_n")
+        relative_popularity(F.col("_rk_pop"), F.col("_pop_sum"), F.col("_pop_n")),
+    )
+    context = context.select("_rk_genre", "_rk_pop", *GENRE_COLUMNS)
+    on = [F.col("genre").eqNullSafe(F.col("_rk_genre")), F.col("popularity_score").eqNullSafe(F.col("_rk_pop"))]
+    return deduplicated.join(context, on, "left").drop("_rk_genre", "_rk_pop")
+
+
+def with_genre_statistics(deduplicated: DataFrame) -> DataFrame:
+    """Attach genre mean popularity, mean streams, size and relative popularity."""
+    return with_genre_context(deduplicated).drop("popularity_percentile_in_genre", "is_genre_hit")
 
 
 def with_genre_percentile(deduplicated: DataFrame) -> DataFrame:
     """Attach popularity_percentile_in_genre and is_genre_hit (rank >= 0.9)."""
-    return exact_percent_rank(
-        deduplicated,
-        "popularity_score",
-        ["genre"],
-        out="popularity_percentile_in_genre",
-        hit_at=HIT_RANK,
-        hit_col="is_genre_hit",
+    return with_genre_context(deduplicated).drop(
+        "genre_avg_popularity", "genre_avg_streams", "genre_track_count", "relative_popularity"
     )
 
 
@@ -216,8 +256,7 @@ def enrich_tracks(deduplicated: DataFrame) -> DataFrame:
     joined on and every join is a left join.
     """
     base = deduplicated.select(*STAGED_COLUMNS, "had_duplicates", *enriched_tier_columns())
-    with_stats = with_genre_statistics(base)
-    with_genre = with_genre_percentile(with_stats)
+    with_genre = with_genre_context(base)
     with_streams = with_stream_percentile(with_genre)
     return with_streams.select(*ENRICHED_COLUMNS)
 

@@ -150,7 +150,7 @@ class TableSet:
 
     @property
     def tracks_raw(self) -> DataFrame:
-        return self.read("tracks_raw")
+        return spread(self.read("tracks_raw"))
 
     @property
     def country_seed(self) -> DataFrame:
@@ -171,3 +171,18 @@ class TableSet:
     @property
     def sla_log(self) -> DataFrame:
         return self.read("sla_log")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the cluster has cores.
+
+    A Parquet file written as one row group is scanned by one task, and
+    every per-row step after it (hashing, parsing, casting) would run on one
+    core. Such an input is redistributed round-robin to twice the default
+    parallelism. An input that already arrives in enough splits (any large
+    table) is returned unchanged, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(2 * parallelism)
