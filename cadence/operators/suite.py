@@ -151,14 +151,16 @@ def _census_pass(df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
         .groupBy("check_id")
         .agg(F.count(F.lit(1)).alias("distinct_values"), F.count_if(F.col("rows") > 1).alias("repeated"))
     )
+    # A distinct-count check fails when the count reaches its limit; a check
+    # declared without a limit has nothing to exceed and passes.
     limits = {c.check_id: c.max_value for c in census if c.check_type == "distinct_count_below"}
     is_distinct = F.col("check_id").isin(list(limits)) if limits else F.lit(False)
     limit = F.lit(None).cast("double")
     for cid, lim in limits.items():
-        limit = F.when(F.col("check_id") == cid, F.lit(float(lim))).otherwise(limit)
-    failures = F.when(is_distinct, F.when(F.col("distinct_values") >= limit, 1).otherwise(0)).otherwise(
-        F.col("repeated")
-    )
+        if lim is not None:
+            limit = F.when(F.col("check_id") == cid, F.lit(float(lim))).otherwise(limit)
+    reached = F.coalesce(F.col("distinct_values") >= limit, F.lit(False))
+    failures = F.when(is_distinct, F.when(reached, 1).otherwise(0)).otherwise(F.col("repeated"))
     return counted.select("check_id", failures.cast("long").alias("failures"))
 
 
