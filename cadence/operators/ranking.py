@@ -214,17 +214,18 @@ def approx_percent_rank(
     spaced probabilities; each row then reads its rank from where its value
     falls in that small array. Equal values get equal ranks and ranks never
     decrease with the value; NULL ranks above every value. The error is at
-    most about 50 / grid plus 100 / accuracy percentage points.
+    most about 50 / grid plus 100 / accuracy percentage points (0.05 + 0.001
+    with the defaults).
     """
     points, m, n = quantile_grid(df, value, grid, accuracy)
     if n <= 1:
         return df.withColumn(out, F.lit(0.0))
     arr = F.lit(points) if points else F.array().cast("array<bigint>")
     below = F.size(F.filter(arr, lambda g: g < F.col(value)))
-    at_or_below = F.size(F.filter(arr, lambda g: g <= F.col(value)))
-    # Fraction of non-NULL values strictly below the value: midway between the
-    # grid cells that bracket it, which halves the grid error.
-    frac = (below + at_or_below).cast("double") / F.lit(2.0 * grid)
+    # With k grid points below the value, the share of values strictly below
+    # it lies between k / grid and (k + 1) / grid; take the middle. A value
+    # with many ties keeps the grid points that fall inside its tie out of k.
+    frac = (below.cast("double") + F.lit(0.5)) / F.lit(float(grid))
     scale = float(m) / float(n - 1)
     ratio = F.when(F.col(value).isNull(), F.lit(scale)).otherwise(frac * F.lit(scale))
     return df.withColumn(out, F.least(F.lit(1.0), ratio) * F.lit(100.0))

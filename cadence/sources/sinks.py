@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def publish_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
@@ -72,5 +72,16 @@ def store_failures(failures: DataFrame, path: str) -> DataFrame:
     had before; readers filtering on one check read one partition.
     """
     failures.write.mode("overwrite").partitionBy("check_id").parquet(path)
-    stored = failures.sparkSession.read.parquet(path)
+    stored = failures.sparkSession.read.schema(FAILURE_SCHEMA).parquet(path)
     return stored.select("check_id", "severity", "tested_value", "source_file", "failing_row")
+
+
+FAILURE_SCHEMA = StructType(
+    [
+        StructField("severity", StringType()),
+        StructField("tested_value", StringType()),
+        StructField("source_file", StringType()),
+        StructField("failing_row", StringType()),
+        StructField("check_id", StringType()),
+    ]
+)
