@@ -44,7 +44,12 @@ dedup_ranked AS (
     FROM staged
     WINDOW g AS (PARTITION BY lower(trim(track_name, ' ')), lower(trim(artist_names_raw, ' ')), coalesce(lower(trim(album_name, ' ')), '')),
            g_ordered AS (PARTITION BY lower(trim(track_name, ' ')), lower(trim(artist_names_raw, ' ')), coalesce(lower(trim(album_name, ' ')), '')
-                         ORDER BY popularity_score DESC NULLS LAST, streaming_counts DESC NULLS LAST, track_id)
+                         ORDER BY popularity_score DESC NULLS LAST, streaming_counts DESC NULLS LAST, track_id,
+                                  epoch_us(_loaded_at) DESC NULLS LAST,
+                                  md5(concat_ws('|', coalesce(genre, '␀'), coalesce(country, '␀'), coalesce(record_label, '␀'),
+                                      coalesce(release_date_raw, '␀'), coalesce(CAST(energy AS VARCHAR), '␀'),
+                                      coalesce(CAST(danceability AS VARCHAR), '␀'), coalesce(CAST(instrumentalness AS VARCHAR), '␀'),
+                                      coalesce(CAST(tempo_bpm AS VARCHAR), '␀'), coalesce(CAST(loudness_db AS VARCHAR), '␀'))))
 ),
 dedup AS (
     SELECT * EXCLUDE (_rn, duplicate_count), 1 AS duplicate_rank, duplicate_count, duplicate_count > 1 AS had_duplicates

@@ -28,13 +28,15 @@ class SortKey:
     """One ordering term: a column, its direction and where NULLs go.
 
     Integer and timestamp-as-micros columns may take either direction; a text
-    column may only be the last term and only ascending.
+    column is ascending and must be the last term unless all its values have
+    the same length (``fixed_width``, as for hexadecimal hashes).
     """
 
     column: str
     descending: bool = False
     nulls_last: bool = True
     text: bool = False
+    fixed_width: bool = False
 
 
 def _term(key: SortKey) -> Column:
@@ -57,8 +59,8 @@ def _term(key: SortKey) -> Column:
 def sort_key(order: Sequence[SortKey]) -> Column:
     """A text value whose ascending byte order is the order of ``order``."""
     for key in order[:-1]:
-        if key.text:
-            raise ValueError("a text term must be the last term")
+        if key.text and not key.fixed_width:
+            raise ValueError("a variable-width text term must be the last term")
     return F.concat(*[_term(k) for k in order])
 
 

@@ -43,18 +43,37 @@ def dedup_key_columns() -> list[Column]:
 DEDUP_ORDER = [
     SortKey("popularity_score", descending=True),
     SortKey("streaming_counts", descending=True),
-    SortKey("track_id", text=True),
+    SortKey("track_id", text=True, fixed_width=True),
+    SortKey("_load_micros", descending=True),
+    SortKey("_tie", text=True, fixed_width=True),
 ]
 
+# Fields that tell apart rows tied on popularity, streams and key.
+TIE_FIELDS = [
+    "genre", "country", "record_label", "release_date_raw", "energy", "danceability",
+    "instrumentalness", "tempo_bpm", "loudness_db",
+]
+
+
+def tie_break() -> Column:
+    """MD5 of a canonical text of the row's other fields, for a reproducible choice among ties."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u2400")) for c in TIE_FIELDS]
+    return F.md5(F.concat_ws("|", *parts))
+
 
 def dedup_tracks(staged: DataFrame) -> DataFrame:
     """Keep the most popular staged row per normalised (name, artist, album).
 
-    Ties go to more streams, then the smaller track_id, then the remaining
-    columns. Adds duplicate_rank (always 1), duplicate_count and had_duplicates.
+    Ties go to more streams, then the smaller track_id; rows still tied go
+    to the latest load and then to a hash of their other fields, so the same
+    input always keeps the same row whatever its order or partitioning. Adds
+    duplicate_rank (always 1), duplicate_count and had_duplicates.
     """
+    ordered = staged.select(
+        *STAGED_COLUMNS, F.unix_micros("_loaded_at").alias("_load_micros"), tie_break().alias("_tie")
+    )
     best = keep_best(
-        staged.select(*STAGED_COLUMNS),
+        ordered,
         dedup_key_columns(),
         DEDUP_ORDER,
         key_names=["_name_key", "_artist_key", "_album_key"],

@@ -38,10 +38,14 @@ def job(name: str):
 
 CASES = sorted(reference_sql())
 
+# sf0.01 is the regular table set; odd holds NULLs, repeated rows and repeated keys.
+TABLE_SETS = ["sf0.01", "odd"]
 
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_sql(spark, data_root, name):
-    sf_dir = f"{data_root}/sf0.01"
+def test_job_matches_sql(spark, data_root, name, table_set):
+    sf_dir = f"{data_root}/{table_set}"
     df = job(name)(spark, sf_dir)
     problems = compare(
         df, sf_dir, reference_sql()[name], ordered=name in ORDERED, tolerances=TOLERANCES.get(name)
