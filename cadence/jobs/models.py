@@ -27,7 +27,7 @@ def dedup_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_relative_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each deduplicated track against its genre's mean popularity."""
-    dedup = warehouse(spark, tables_dir).deduplicated
+    dedup = warehouse(spark, tables_dir).deduplicated_shared
     return intermediate.with_genre_statistics(dedup).select(
         "track_id", "genre", "genre_avg_popularity", "genre_avg_streams", "genre_track_count",
         "relative_popularity",
@@ -36,7 +36,7 @@ def genre_relative_popularity(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def genre_popularity_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact percent rank of popularity within genre, and the genre-hit flag."""
-    dedup = warehouse(spark, tables_dir).deduplicated
+    dedup = warehouse(spark, tables_dir).deduplicated_shared
     return intermediate.with_genre_percentile(dedup).select(
         "track_id", "genre", "popularity_percentile_in_genre", "is_genre_hit"
     )
@@ -44,13 +44,13 @@ def genre_popularity_percentile(spark: SparkSession, tables_dir: str) -> DataFra
 
 def global_stream_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact percent rank of stream counts over all deduplicated tracks."""
-    dedup = warehouse(spark, tables_dir).deduplicated
+    dedup = warehouse(spark, tables_dir).deduplicated_shared
     return intermediate.with_stream_percentile(dedup).select("track_id", "streaming_percentile")
 
 
 def approx_streaming_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based global percent rank of stream counts, no shuffle of the rows."""
-    dedup = warehouse(spark, tables_dir).deduplicated.select("track_id", "streaming_counts")
+    dedup = warehouse(spark, tables_dir).deduplicated_shared.select("track_id", "streaming_counts")
     return approx_percent_rank(dedup, "streaming_counts", out="approx_percentile").select(
         "track_id", "approx_percentile"
     )

@@ -29,7 +29,7 @@ from cadence.sources.sinks import publish_table, publish_tables, read_partitione
 from cadence.sources.tables import METRIC_LOG_SCHEMA
 
 STORED_MODELS = [
-    "deduplicated", "enriched", "artist_profile", "dim_artists", "dim_genres", "dim_countries",
+    "staged", "deduplicated", "enriched", "artist_profile", "dim_artists", "dim_genres", "dim_countries",
     "dim_labels", "dim_date", "fct_tracks", "fct_streaming_metrics",
 ]
 
@@ -47,7 +47,6 @@ def materialize(spark: SparkSession, tables_dir: str, wh: TrackWarehouse) -> dic
         output_path(spark, tables_dir, "build", "dq_metrics_summary"),
     )
     stored["tracks_raw"] = wh.raw
-    stored["staged"] = wh.staged
     return stored
 
 

@@ -16,6 +16,7 @@ from cadence.functions import (
     surrogate_key,
     threshold_tier,
 )
+from cadence.operators.aggregates import aggregate_with_distinct
 from cadence.operators.dedup import SortKey, keep_best
 from cadence.operators.ranking import (
     exact_percent_rank,
@@ -313,27 +314,26 @@ def artist_credits(deduplicated: DataFrame) -> DataFrame:
 def artist_profile(credits: DataFrame) -> DataFrame:
     """One profile per case-insensitive artist name.
 
-    A single ``groupBy`` with map-side partial aggregation: a very common
-    credit (for example a compilation credit) is combined before the shuffle,
-    and distinct counts are split by Spark on (artist, value), which spreads
-    a hot artist over many tasks.
+    One ``groupBy`` with map-side partial aggregation for the sums, extremes
+    and modes: a very common credit (for example a compilation credit) is
+    combined before the shuffle. The distinct counts are a separate narrow
+    aggregate grouped on (artist, value) first, which spreads a hot artist
+    over many tasks; the two per-artist results are joined.
     """
-    grouped = credits.groupBy(simple_lower("artist_name").alias("artist_name_normalized")).agg(
+    keyed = credits.withColumn("artist_name_normalized", simple_lower("artist_name"))
+    grouped = aggregate_with_distinct(keyed, ["artist_name_normalized"], [
         F.min("artist_name").alias("artist_name"),
-        F.count_distinct("track_id").alias("track_count"),
         F.sum(F.col("popularity_score").cast(DecimalType(38, 0))).alias("_pop_sum"),
         F.count("popularity_score").alias("_pop_n"),
         F.max("popularity_score").alias("max_popularity"),
         F.min("popularity_score").alias("min_popularity"),
         F.sum(F.col("streaming_counts").cast(DecimalType(38, 0))).alias("_streams_sum"),
         F.count("streaming_counts").alias("_streams_n"),
-        F.count_distinct("genre").alias("genre_count"),
         F.mode("genre", True).alias("primary_genre"),
-        F.count_distinct("country").alias("country_count"),
         F.mode("country", True).alias("primary_country"),
         F.min("release_year").alias("first_release_year"),
         F.max("release_year").alias("last_release_year"),
-    )
+    ], {"track_count": "track_id", "genre_count": "genre", "country_count": "country"})
     avg_pop = round_ratio("_pop_sum", "_pop_n", 2)
     profile = grouped.select(
         surrogate_key("artist_name_normalized").alias("artist_id"),

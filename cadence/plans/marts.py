@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cadence.functions import first_match, round_ratio, surrogate_key, threshold_tier, timestamp_lit
+from cadence.operators.aggregates import aggregate_with_distinct
 from cadence.plans import tiers
 
 
@@ -78,12 +79,11 @@ def dim_artists(profile: DataFrame, now: datetime) -> DataFrame:
 def dim_genres(enriched: DataFrame) -> DataFrame:
     """Per exact genre text: size, popularity, streams, audio means, shares and tiers."""
     n = F.col("track_count")
-    agg = (
-        enriched.where(F.col("genre").isNotNull())
-        .groupBy(F.col("genre").alias("genre_name"))
-        .agg(
+    agg = aggregate_with_distinct(
+        enriched.where(F.col("genre").isNotNull()).withColumnRenamed("genre", "genre_name"),
+        ["genre_name"],
+        [
             F.count(F.lit(1)).alias("track_count"),
-            F.count_distinct("artist_names_raw").alias("artist_count"),
             *_mean("popularity_score", 2, "avg_popularity"),
             _stddev2("popularity_score").alias("stddev_popularity"),
             F.max("popularity_score").alias("max_popularity"),
@@ -102,8 +102,8 @@ def dim_genres(enriched: DataFrame) -> DataFrame:
             _share(F.col("valence_category").isin("Very Positive", "Positive"), "_positive"),
             _share(F.col("is_genre_hit"), "_hits"),
             F.mode("release_decade", True).alias("dominant_decade"),
-            F.count_distinct("release_year").alias("years_active"),
-        )
+        ],
+        {"artist_count": "artist_names_raw", "years_active": "release_year"},
     )
     out = agg.select(
         surrogate_key("genre_name").alias("genre_sk"),
@@ -154,14 +154,11 @@ def dim_countries(enriched: DataFrame, country_seed: DataFrame) -> DataFrame:
     The seed is a fixed lookup keyed by country code; it is joined after
     aggregation, to one row per country, so the join is tiny either way.
     """
-    agg = (
-        enriched.where(F.col("country").isNotNull())
-        .groupBy(F.col("country").alias("country_code"))
-        .agg(
+    agg = aggregate_with_distinct(
+        enriched.where(F.col("country").isNotNull()).withColumnRenamed("country", "country_code"),
+        ["country_code"],
+        [
             F.count(F.lit(1)).alias("track_count"),
-            F.count_distinct("artist_names_raw").alias("artist_count"),
-            F.count_distinct("genre").alias("genre_count"),
-            F.count_distinct("record_label").alias("label_count"),
             *_mean("popularity_score", 2, "avg_popularity"),
             F.max("popularity_score").alias("max_popularity"),
             _exact_sum("streaming_counts").alias("_streams"),
@@ -174,7 +171,8 @@ def dim_countries(enriched: DataFrame, country_seed: DataFrame) -> DataFrame:
             F.mode("genre", True).alias("dominant_genre"),
             F.min("release_year").alias("first_release_year"),
             F.max("release_year").alias("last_release_year"),
-        )
+        ],
+        {"artist_count": "artist_names_raw", "genre_count": "genre", "label_count": "record_label"},
     )
     seed = country_seed.select(
         F.col("country_code").alias("_seed_code"),
@@ -223,14 +221,13 @@ def dim_countries(enriched: DataFrame, country_seed: DataFrame) -> DataFrame:
 def dim_labels(enriched: DataFrame) -> DataFrame:
     """Per exact record-label text (non-NULL, non-empty): portfolio statistics and three tiers."""
     n = F.col("track_count")
-    agg = (
-        enriched.where(F.col("record_label").isNotNull() & (F.col("record_label") != ""))
-        .groupBy(F.col("record_label").alias("label_name"))
-        .agg(
+    agg = aggregate_with_distinct(
+        enriched.where(F.col("record_label").isNotNull() & (F.col("record_label") != "")).withColumnRenamed(
+            "record_label", "label_name"
+        ),
+        ["label_name"],
+        [
             F.count(F.lit(1)).alias("track_count"),
-            F.count_distinct("artist_names_raw").alias("artist_count"),
-            F.count_distinct("genre").alias("genre_count"),
-            F.count_distinct("country").alias("country_count"),
             *_mean("popularity_score", 2, "avg_popularity"),
             _stddev2("popularity_score").alias("stddev_popularity"),
             F.max("popularity_score").alias("max_popularity"),
@@ -245,7 +242,8 @@ def dim_labels(enriched: DataFrame) -> DataFrame:
             F.mode("genre", True).alias("primary_genre"),
             F.min("release_year").alias("first_release_year"),
             F.max("release_year").alias("last_release_year"),
-        )
+        ],
+        {"artist_count": "artist_names_raw", "genre_count": "genre", "country_count": "country"},
     )
     out = agg.select(
         surrogate_key("label_name").alias("label_sk"),
@@ -407,12 +405,11 @@ def fct_tracks(enriched: DataFrame, now: datetime) -> DataFrame:
 def fct_streaming_metrics(fact: DataFrame) -> DataFrame:
     """Aggregate fact by (genre, country, release_year), all three non-NULL."""
     n = F.col("track_count")
-    agg = (
-        fact.where(F.col("genre").isNotNull() & F.col("country").isNotNull() & F.col("release_year").isNotNull())
-        .groupBy("genre", "country", "release_year")
-        .agg(
+    agg = aggregate_with_distinct(
+        fact.where(F.col("genre").isNotNull() & F.col("country").isNotNull() & F.col("release_year").isNotNull()),
+        ["genre", "country", "release_year"],
+        [
             F.count(F.lit(1)).alias("track_count"),
-            F.count_distinct("artists").alias("artist_count"),
             _exact_sum("streaming_counts").alias("_streams"),
             *_mean("streaming_counts", 0, "avg_streams_per_track"),
             F.max("streaming_counts").alias("max_streams"),
@@ -432,7 +429,8 @@ def fct_streaming_metrics(fact: DataFrame) -> DataFrame:
             _share(F.col("energy_category") == "High Energy", "high_energy_count"),
             _share(F.col("danceability_category").isin("Very Danceable", "Danceable"), "danceable_count"),
             _share(F.col("valence_category").isin("Very Positive", "Positive"), "positive_mood_count"),
-        )
+        ],
+        {"artist_count": "artists"},
     )
     joined = agg.withColumn("genre_sk", natural_key_lookup(F.col("genre"))).withColumn(
         "country_sk", natural_key_lookup(F.col("country"))

@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame
 
 from cadence.config import RunContext
 from cadence.plans import intermediate, marts, staging
+from cadence.sources.storage import ensure_checkpoint_dir
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and return the stored copy."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class TrackWarehouse:
@@ -33,7 +40,17 @@ class TrackWarehouse:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return intermediate.enrich_tracks(self.deduplicated)
+        # Enrichment reads the deduplicated rows three times (genre counts,
+        # stream counts and the rows themselves), each with its own column
+        # pruning, so the plans cannot share one exchange. Writing the
+        # deduplicated rows once to the shared checkpoint folder replaces
+        # three runs of staging and deduplication by one.
+        return intermediate.enrich_tracks(self.deduplicated_shared)
+
+    @cached_property
+    def deduplicated_shared(self) -> DataFrame:
+        """The deduplicated rows written once, for plans that read them more than once."""
+        return checkpointed(self.deduplicated)
 
     @cached_property
     def credits(self) -> DataFrame:
@@ -78,13 +95,12 @@ class TrackWarehouse:
         which cuts the lineage: the marts read the stored rows instead of
         re-running deduplication and the rank jobs once each.
         """
-        from cadence.sources.storage import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(self.spark)
-        self.__dict__["enriched"] = self.enriched.checkpoint(eager=True)
+        self.__dict__["enriched"] = checkpointed(self.enriched)
         return self
 
     def replace(self, **models: DataFrame) -> None:
         """Swap built models for stored copies (for example after writing them once)."""
         for name, df in models.items():
             self.__dict__[name] = df
+            if name == "deduplicated":
+                self.__dict__["deduplicated_shared"] = df
