@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadence.jobs.checks import failure_summary as stored_failure_summary
 from cadence.jobs.common import context, output_path, tables, warehouse
 from cadence.plans import history, quality
-from cadence.sources.sinks import read_partitioned, write_run_partition
+from cadence.sources.sinks import append_run, read_partitioned
 from cadence.sources.tables import METRIC_LOG_SCHEMA, SLA_LOG_SCHEMA
 
 
@@ -61,17 +61,15 @@ def sla_compliance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add this run's monitor metrics to the run-partitioned metric history.
 
-    The history store is partitioned by run_id. The delivered history is
-    written into it partition by partition, then this run's rows replace
-    only this run's partition, so a retry never duplicates rows.
+    The history store is partitioned by run_id; a run replaces only its own
+    partition, so a retry never duplicates rows or touches other runs.
     """
     ctx = context(spark)
     existing = tables(spark, tables_dir).metric_log
     store = output_path(spark, tables_dir, "history", "metric_log")
-    write_run_partition(existing.where(F.col("run_id") != ctx.run_id), store, "run_id")
     new_rows = history.append_metric_rows(monitor_metrics(spark, tables_dir), ctx.run_id, ctx.now)
     new_rows = history.with_fresh_ids(new_rows, existing, "metric_name")
-    write_run_partition(new_rows, store, "run_id")
+    append_run(existing, new_rows, store, "run_id", ctx.run_id)
     return read_partitioned(spark, store, METRIC_LOG_SCHEMA)
 
 
@@ -80,8 +78,7 @@ def append_sla_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = context(spark)
     existing = tables(spark, tables_dir).sla_log
     store = output_path(spark, tables_dir, "history", "sla_log")
-    write_run_partition(existing.where(F.col("dag_run_id") != ctx.run_id), store, "dag_run_id")
     row = history.sla_log_row(sla_status(spark, tables_dir), ctx.run_id, ctx.now, "track_catalogue_daily")
     row = history.with_fresh_ids(row, existing, "pipeline_name")
-    write_run_partition(row, store, "dag_run_id")
+    append_run(existing, row, store, "dag_run_id", ctx.run_id)
     return read_partitioned(spark, store, SLA_LOG_SCHEMA)

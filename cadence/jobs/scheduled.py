@@ -25,7 +25,7 @@ from cadence.plans import history, quality
 from cadence.plans.suite import warehouse_suite
 from cadence.plans.warehouse import TrackWarehouse
 from cadence.sources.raw import read_raw_extracts
-from cadence.sources.sinks import publish_table, publish_tables, read_partitioned, store_failures, write_run_partition
+from cadence.sources.sinks import append_run, publish_table, publish_tables, read_partitioned, store_failures
 from cadence.sources.tables import METRIC_LOG_SCHEMA
 
 STORED_MODELS = [
@@ -99,18 +99,16 @@ def quality_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     sla = quality.sla_status(fact, ctx.now)
 
     metric_store = output_path(spark, tables_dir, "history", "metric_log")
-    write_run_partition(t.metric_log.where(F.col("run_id") != ctx.run_id), metric_store, "run_id")
     new_metrics = history.with_fresh_ids(
         history.append_metric_rows(metrics, ctx.run_id, ctx.now), t.metric_log, "metric_name"
     )
-    write_run_partition(new_metrics, metric_store, "run_id")
+    append_run(t.metric_log, new_metrics, metric_store, "run_id", ctx.run_id)
 
     sla_store = output_path(spark, tables_dir, "history", "sla_log")
-    write_run_partition(t.sla_log.where(F.col("dag_run_id") != ctx.run_id), sla_store, "dag_run_id")
     sla_row = history.with_fresh_ids(
         history.sla_log_row(sla, ctx.run_id, ctx.now, "quality_monitor"), t.sla_log, "pipeline_name"
     )
-    write_run_partition(sla_row, sla_store, "dag_run_id")
+    append_run(t.sla_log, sla_row, sla_store, "dag_run_id", ctx.run_id)
 
     catalog = checks_from_catalog(t.check_catalog, "tracks_raw")
     stored = store_failures(

@@ -56,6 +56,30 @@ def write_run_partition(df: DataFrame, path: str, run_col: str) -> None:
     )
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except Exception as exc:  # reading a missing path is the only expected failure
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+    return True
+
+
+def append_run(log: DataFrame, new_rows: DataFrame, path: str, run_col: str, run_id: str) -> None:
+    """Add one run's rows to a run-partitioned log, replacing only that run.
+
+    The first time the log is written at ``path`` it is seeded with the
+    delivered history (without the current run); afterwards only the current
+    run's partition is rewritten, so a retry never touches other runs.
+    """
+    spark = new_rows.sparkSession
+    if not table_exists(spark, path):
+        write_run_partition(log.where(F.col(run_col) != run_id), path, run_col)
+    write_run_partition(new_rows, path, run_col)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a run-partitioned log back with its declared schema and column order.
 
