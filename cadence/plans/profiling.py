@@ -101,7 +101,7 @@ def stream_count_outliers(
     a track is flagged when it lies more than ``fence`` interquartile ranges
     beyond the quartiles of its group. Quartiles come from per-group
     sketches (bounded memory even for a hot genre), groups smaller than
-    ``min_group`` are not judged, and negative counts are left to the
+    ``min_group`` are not assessed, and negative counts are left to the
     validity checks. The group table holds one row per (genre, year) and is
     joined back to the tracks.
     """

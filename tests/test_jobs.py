@@ -34,7 +34,7 @@ def test_approx_streaming_percentile_close_to_exact(spark, data_root):
 
 
 def test_stream_outliers_match_brute_force(spark):
-    # Made-up tracks: one genre-year group with a clear outlier and one group too small to judge.
+    # Made-up tracks: one genre-year group with a clear outlier and one group too small to assess.
     rows = [{"track_name": f"t{i}", "stream_count": 1000 + 10 * i, "release_date": "2020-01-01"} for i in range(40)]
     rows.append({"track_name": "spike", "stream_count": 5_000_000_000, "release_date": "2020-01-01"})
     rows += [{"track_name": f"s{i}", "genre": "jazz", "stream_count": 10 ** i} for i in range(5)]

@@ -122,7 +122,7 @@ def test_scorecard_empty_fact_gives_null_values(spark):
     assert len(out) == 13 and all(r.metric_value is None and r.passed is None for r in out)
 
 
-def test_scorecard_rounds_value_but_judges_exact_ratio(spark):
+def test_scorecard_rounds_value_but_tests_exact_ratio(spark):
     ok = ("t", "n", "g", "c", None, None, 50, Decimal("0.5"), Decimal("0.5"), Decimal("0.5"), Decimal("100"), "Moderate", 1, 2020, NOW)
     rows = [(f"t{i}",) + ok[1:] for i in range(100000)]
     # 5004 of 100000 track names missing: ratio 0.94996 shows as 0.9500 but is below 0.95.
