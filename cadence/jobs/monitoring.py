@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadence.jobs.checks import failure_summary as stored_failure_summary
 from cadence.jobs.common import context, output_path, tables, warehouse
