@@ -41,7 +41,7 @@ def trim_spaces(c: str | Column) -> Column:
 
 def strip_whitespace(c: str | Column) -> Column:
     """Remove leading and trailing ASCII whitespace (space, tab, CR, LF, FF, VT)."""
-    return F.regexp_replace(col_of(c), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z", "")
+    return F.btrim(col_of(c), F.lit(" \t\n\r\f\x0b"))
 
 
 def is_blank(c: str | Column) -> Column:

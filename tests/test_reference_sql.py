@@ -18,7 +18,7 @@ JOB_MODULES = [checks, loads, models, monitoring, profiles, reports, scheduled]
 ORDERED = {
     "tier_distribution", "top_genres_by_tracks", "top_artists_by_streams", "top_tracks", "streams_by_genre",
     "streams_by_year", "top_segments", "genre_audio_profile", "countries_by_tracks", "table_row_counts",
-    "metric_report",
+    "metric_report", "failure_summary", "failure_drilldown",
 }
 
 # Columns compared with a relative tolerance instead of exactly.
