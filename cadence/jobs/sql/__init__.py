@@ -29,14 +29,15 @@ def _raw() -> dict[str, str]:
 
 def _compose(name: str, texts: dict[str, str]) -> str:
     text = texts[name]
-    first, _, rest = text.partition("\n")
-    if first.strip() == f"-- with: {PRELUDE}":
-        return f"WITH {texts[PRELUDE]}\n{rest}"
-    for line in text.splitlines():
-        if line.startswith("-- with-file:"):
-            source = line.split(":", 1)[1].strip()
-            return f"WITH results AS (\n{_compose(source, texts)}\n)\n{text}"
-    return text
+    lines = text.splitlines()
+    uses_prelude = lines[0].strip() == f"-- with: {PRELUDE}"
+    sources = [ln.split(":", 1)[1].strip() for ln in lines if ln.startswith("-- with-file:")]
+    ctes = [texts[PRELUDE]] if uses_prelude else []
+    ctes += [f"results AS (\n{_compose(source, texts)}\n)" for source in sources]
+    if not ctes:
+        return text
+    body = "\n".join(ln for ln in lines if not ln.startswith("-- with"))
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def reference_sql() -> dict[str, str]:
