@@ -96,7 +96,9 @@ def round_ratio(numerator: str | Column, denominator: str | Column, places: int)
     scaled = F.abs(num) * F.lit(2 * 10**places) + den.cast(DecimalType(38, 0))
     # ``div`` on decimals is exact truncating division returning a bigint.
     quotient = F.call_function("div", scaled, (den * F.lit(2)).cast(DecimalType(38, 0)))
-    rounded = (quotient.cast(DecimalType(38, places)) / F.lit(Decimal(10) ** places)).cast("double")
+    # The quotient is an exact integer below 2^53 and 10^places is exact, so
+    # one binary division yields the double nearest to quotient / 10^places.
+    rounded = quotient.cast("double") / F.lit(float(10**places))
     return F.when((den > 0) & num.isNotNull(), F.signum(num) * rounded)
 
 
