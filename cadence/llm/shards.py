@@ -23,8 +23,9 @@ def propagate(held: DataFrame, room: list[int], space: Workspace, rounds: int) -
     ``held`` (link, shard, n) counts the documents of each link in each shard.
     Documents of one link in one shard are alike, so they move as a number, and a
     link of any size is a few rows. In each round a link's largest shard with room
-    left attracts its smaller parts elsewhere; where more want to come than a shard
-    has room for, each part sends the share that fits.
+    left attracts its smaller parts elsewhere. Where more want to come than a shard has
+    room for, small parts come first, and parts of the size that no longer fits whole
+    send the share that does.
     """
     for turn in range(rounds):
         load = {r.shard: r.n for r in held.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
@@ -39,14 +40,18 @@ def propagate(held: DataFrame, room: list[int], space: Workspace, rounds: int) -
         moves = held.join(best, "link", "left").withColumn(
             "to", F.when((F.col("to") != F.col("shard")) & (F.col("n") <= F.col("to_n")), F.col("to"))
         )
-        wanted = {
-            r.to: r.n for r in moves.where("to is not null").groupBy("to").agg(F.sum("n").alias("n")).collect()
-        }
+        size = F.floor(F.log2("n")).cast("int")
+        moves = moves.withColumn("size", F.when(F.col("to").isNotNull(), size))
+        wanted = moves.where("to is not null").groupBy("to", "size").agg(F.sum("n").alias("n")).collect()
         if not wanted:
             break
-        share = F.create_map(*[F.lit(x) for s, n in wanted.items() for x in (s, min(1.0, quota[s] / n))])
+        fits = []
+        for r in sorted(wanted):  # at most 64 sizes for each shard
+            fits += [F.lit(r.to * 64 + r["size"]), F.lit(min(1.0, quota[r.to] / r.n))]
+            quota[r.to] = max(0, quota[r.to] - r.n)
+        share = F.create_map(*fits)
         chance = F.pmod(F.xxhash64("link", "shard", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        moved = F.coalesce(F.floor(F.col("n") * share[F.col("to")] + chance), F.lit(0))
+        moved = F.coalesce(F.floor(F.col("n") * share[F.col("to") * 64 + F.col("size")] + chance), F.lit(0))
         parts = F.array(
             F.struct(F.col("shard"), (F.col("n") - F.col("moved")).alias("n")),
             F.struct(F.col("to").alias("shard"), F.col("moved").alias("n")),
