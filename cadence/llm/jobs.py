@@ -87,8 +87,7 @@ def held_out() -> Column:
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> ToxicityModel:
-    labels = table(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
+    return fit_toxicity(docs, table(spark, tables_dir, "labels").where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from cadence.llm.workspace import Workspace
 
 ANCHOR = 40
-SHARD_BYTES = 4_000_000
+#: Text that one suffix array covers; its sorting takes about a hundred times as much memory.
+SHARD_BYTES = 1_000_000
 _TIE_BITS = np.uint64((1 << 24) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -196,8 +197,8 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for i in range(0, whole.num_rows, 2000):
-                batch = whole.slice(i, 2000)
+            for i in range(0, whole.num_rows, 1000):
+                batch = whole.slice(i, 1000)
                 parts = []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                     found = pieces(np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8), length)
@@ -279,8 +280,8 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             )
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 2000):
-                held.append(batch.slice(i, 2000))
+            for i in range(0, batch.num_rows, 1000):
+                held.append(batch.slice(i, 1000))
                 size += held[-1].column("part").nbytes
                 if size >= SHARD_BYTES:
                     yield from shard()

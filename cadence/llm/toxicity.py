@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts that the model is fitted on, at most; chosen by a hash of their text.
+from cadence.sources.storage import ensure_checkpoint_dir
+
+#: Labelled texts that the model is fitted on, at most; chosen by a hash of their id.
 MAX_LABELLED = 20_000
 MAX_VOTERS = 400
 STEM = 5
@@ -141,14 +143,19 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds:
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, max_voters: int = MAX_VOTERS) -> ToxicityModel:
-    """Fit the model on ``labelled`` (text, toxic 0 or 1), on ``max_labelled`` rows of it at most.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_voters: int = MAX_VOTERS
+) -> ToxicityModel:
+    """Fit the model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
-    Rows with a null label are left out. Without any labelled row the listed insults
-    decide alone.
+    At most ``max_labelled`` labels are used, so they can be sent to the documents
+    instead of shuffling texts. Null labels are left out. Without any labelled text the
+    listed insults decide alone.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    rows = rows.orderBy(F.xxhash64("text"), "toxic").limit(max_labelled).checkpoint()
+    chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labelled)
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
     voters = {t: i for i, t in enumerate(find_voters(rows, max_voters))}
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

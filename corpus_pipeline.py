@@ -25,8 +25,7 @@ def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, scores below one half."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
 
 
