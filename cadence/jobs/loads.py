@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.jobs.common import context, output_path, tables, warehouse
 from cadence.plans import quality
-from cadence.sources.raw import read_raw_extracts
+from cadence.sources.raw import ingest_csv, read_raw_extracts
 from cadence.sources.sinks import publish_table, publish_tables
 
 
@@ -16,6 +16,12 @@ def load_raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(raw, output_path(spark, tables_dir, "warehouse", "raw_tracks"), "raw_tracks")
 
 
+def load_csv_extracts(spark: SparkSession, tables_dir: str, extracts: str) -> DataFrame:
+    """Load the CSV extracts in folder ``extracts`` as the raw table, with rejected cells counted per row."""
+    raw = ingest_csv(spark, extracts, context(spark).now, count_rejected=True)
+    return publish_table(raw, output_path(spark, tables_dir, "warehouse", "raw_tracks_csv"), "raw_tracks")
+
+
 def load_country_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the valid-countries lookup with text columns kept exactly."""
     seed = tables(spark, tables_dir).country_seed

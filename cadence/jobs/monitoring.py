@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.jobs.checks import failure_summary as stored_failure_summary
 from cadence.jobs.common import context, output_path, tables, warehouse
 from cadence.plans import history, quality
-from cadence.sources.sinks import append_run, read_partitioned
-from cadence.sources.tables import METRIC_LOG_SCHEMA, SLA_LOG_SCHEMA
+from cadence.sources.sinks import append_run
 
 
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,20 +64,22 @@ def append_metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition, so a retry never duplicates rows or touches other runs.
     """
     ctx = context(spark)
-    existing = tables(spark, tables_dir).metric_log
-    store = output_path(spark, tables_dir, "history", "metric_log")
-    new_rows = history.append_metric_rows(monitor_metrics(spark, tables_dir), ctx.run_id, ctx.now)
-    new_rows = history.with_fresh_ids(new_rows, existing, "metric_name")
-    append_run(existing, new_rows, store, "run_id", ctx.run_id)
-    return read_partitioned(spark, store, METRIC_LOG_SCHEMA)
+    return append_run(
+        tables(spark, tables_dir).metric_log,
+        history.append_metric_rows(monitor_metrics(spark, tables_dir), ctx.run_id, ctx.now),
+        output_path(spark, tables_dir, "history", "metric_log"), ["run_id"], "metric_name",
+    )
 
 
 def append_sla_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add this build's SLA verdict to the SLA log, one row per run id."""
     ctx = context(spark)
-    existing = tables(spark, tables_dir).sla_log
-    store = output_path(spark, tables_dir, "history", "sla_log")
-    row = history.sla_log_row(sla_status(spark, tables_dir), ctx.run_id, ctx.now, "track_catalogue_daily")
-    row = history.with_fresh_ids(row, existing, "pipeline_name")
-    append_run(existing, row, store, "dag_run_id", ctx.run_id)
-    return read_partitioned(spark, store, SLA_LOG_SCHEMA)
+    pipeline = "track_catalogue_daily"
+    log = append_run(
+        tables(spark, tables_dir).sla_log,
+        history.sla_log_row(sla_status(spark, tables_dir), ctx.run_id, ctx.now, pipeline),
+        output_path(spark, tables_dir, "history", "sla_log"), ["dag_run_id", "pipeline_name"], "pipeline_name",
+    )
+    # The monitor logs a verdict of its own under the same run id.
+    other = (F.col("dag_run_id") == ctx.run_id) & (F.col("pipeline_name") != pipeline)
+    return log.where(~F.coalesce(other, F.lit(False)))

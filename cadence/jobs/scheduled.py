@@ -25,8 +25,7 @@ from cadence.plans import history, quality
 from cadence.plans.suite import warehouse_suite
 from cadence.plans.warehouse import TrackWarehouse
 from cadence.sources.raw import read_raw_extracts
-from cadence.sources.sinks import append_run, publish_table, publish_tables, read_partitioned, store_failures
-from cadence.sources.tables import METRIC_LOG_SCHEMA
+from cadence.sources.sinks import append_run, publish_table, publish_tables, store_failures
 
 STORED_MODELS = [
     "staged", "deduplicated", "enriched", "artist_profile", "dim_artists", "dim_genres", "dim_countries",
@@ -50,11 +49,17 @@ def materialize(spark: SparkSession, tables_dir: str, wh: TrackWarehouse) -> dic
     return stored
 
 
+def row_limit(spark: SparkSession) -> int | None:
+    """Most rows that the staged and deduplicated tables may have: ``cadence.max_rows``, or any number."""
+    limit = spark.conf.get("cadence.max_rows", None)
+    return int(limit) if limit else None
+
+
 def full_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared checks over raw, staged, intermediate, mart and scorecard layers."""
     wh = warehouse(spark, tables_dir)
     built = materialize(spark, tables_dir, wh)
-    return run_checks(spark, built, warehouse_suite(), wh.ctx.now)
+    return run_checks(spark, built, warehouse_suite(row_limit(spark)), wh.ctx.now)
 
 
 def daily_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def daily_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     built = materialize(spark, tables_dir, wh)
     results = publish_table(
-        run_checks(spark, built, warehouse_suite(), ctx.now),
+        run_checks(spark, built, warehouse_suite(row_limit(spark)), ctx.now),
         output_path(spark, tables_dir, "build", "check_results"),
         "check_results",
     )
@@ -98,17 +103,14 @@ def quality_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = quality.monitor_metrics(fact)
     sla = quality.sla_status(fact, ctx.now)
 
-    metric_store = output_path(spark, tables_dir, "history", "metric_log")
-    new_metrics = history.with_fresh_ids(
-        history.append_metric_rows(metrics, ctx.run_id, ctx.now), t.metric_log, "metric_name"
-    )
-    append_run(t.metric_log, new_metrics, metric_store, "run_id", ctx.run_id)
-
-    sla_store = output_path(spark, tables_dir, "history", "sla_log")
-    sla_row = history.with_fresh_ids(
-        history.sla_log_row(sla, ctx.run_id, ctx.now, "quality_monitor"), t.sla_log, "pipeline_name"
+    logged = append_run(
+        t.metric_log, history.append_metric_rows(metrics, ctx.run_id, ctx.now),
+        output_path(spark, tables_dir, "history", "metric_log"), ["run_id"], "metric_name",
+    ).where(F.col("run_id") == ctx.run_id)
+    append_run(
+        t.sla_log, history.sla_log_row(sla, ctx.run_id, ctx.now, "quality_monitor"),
+        output_path(spark, tables_dir, "history", "sla_log"), ["dag_run_id", "pipeline_name"], "pipeline_name",
     )
-    append_run(t.sla_log, sla_row, sla_store, "dag_run_id", ctx.run_id)
 
     catalog = checks_from_catalog(t.check_catalog, "tracks_raw")
     stored = store_failures(
@@ -116,5 +118,4 @@ def quality_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         output_path(spark, tables_dir, "failures", "raw_checks"),
     )
     summary = quality.failure_summary(stored, t.check_catalog)
-    logged = read_partitioned(spark, metric_store, METRIC_LOG_SCHEMA).where(F.col("run_id") == ctx.run_id)
     return quality.evaluate_alerts(summary, sla, logged.select("metric_name", "metric_value"))

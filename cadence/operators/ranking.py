@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from cadence.sources.storage import ensure_checkpoint_dir
+
 RANK_COLUMNS = ("_cnt", "_before", "_group_n")
 
 
@@ -63,6 +65,9 @@ def value_ranks_from_counts(
     ranged = counts.repartitionByRange(n_buckets, *order).withColumn(
         "_bucket", F.spark_partition_id()
     )
+    # Two branches read the buckets, so they are assigned once and stored.
+    ensure_checkpoint_dir(counts.sparkSession)
+    ranged = ranged.checkpoint()
     within = Window.partitionBy("_bucket", *groups).orderBy(F.col(value).asc_nulls_last())
     ranged = ranged.withColumn(
         "_before_in_bucket",

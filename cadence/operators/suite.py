@@ -209,6 +209,9 @@ def run_checks(
     Columns: check_id, check_type, table_name, column_name, severity,
     failures, status (``pass`` when failures = 0, else the severity).
     """
+    known = ROW_LEVEL | CENSUS | STATISTIC | QUANTILE | {"relationship", "row_count_equal", "singular"}
+    if unknown := sorted({c.check_type for c in checks} - known):
+        raise ValueError(f"unknown check types: {', '.join(unknown)}")
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for chk in checks:

@@ -93,15 +93,15 @@ def approx_quantile_check(
 
 
 def stream_count_outliers(
-    tracks: DataFrame, fence: float = 3.0, min_group: int = 20, accuracy: int = 10000
+    tracks: DataFrame, fence: float = 3.0, accuracy: int = 10000
 ) -> DataFrame:
     """Tracks whose stream count is an outlier for their (genre, release year).
 
     Stream counts are heavy-tailed, so fences are set on log10(1 + streams):
     a track is flagged when it lies more than ``fence`` interquartile ranges
     beyond the quartiles of its group. Quartiles come from per-group
-    sketches (bounded memory even for a hot genre), groups smaller than
-    ``min_group`` are not assessed, and negative counts are left to the
+    sketches (bounded memory even for a hot genre), ``group_tracks`` tells how
+    many tracks they rest on, and negative counts are left to the
     validity checks. The group table holds one row per (genre, year) and is
     joined back to the tracks.
     """
@@ -111,7 +111,7 @@ def stream_count_outliers(
     groups = logged.groupBy(F.col("genre").alias("_g"), F.col("release_year").alias("_y")).agg(
         F.count(F.lit(1)).alias("group_tracks"),
         F.percentile_approx("_log", [0.25, 0.5, 0.75], accuracy).alias("_q"),
-    ).where(F.col("group_tracks") >= min_group)
+    )
     iqr = F.col("_q")[2] - F.col("_q")[0]
     groups = groups.select(
         "_g",

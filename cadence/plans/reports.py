@@ -206,7 +206,7 @@ def genre_audio_profile(fact: DataFrame, k: int = 10) -> DataFrame:
         s("energy").alias("_se"), F.count("energy").alias("_ne"),
         s("valence").alias("_sv"), F.count("valence").alias("_nv"),
         s("tempo_bpm").alias("_st"), F.count("tempo_bpm").alias("_nt"),
-        F.avg("danceability").alias("_rank"),
+        (s("danceability") / F.count("danceability").cast(DecimalType(12, 0))).alias("_rank"),
     )
     return grouped.orderBy(F.col("_rank").desc_nulls_last(), F.col("genre").asc_nulls_last()).limit(k).select(
         "genre",

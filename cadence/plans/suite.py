@@ -76,7 +76,7 @@ def raw_checks() -> list[Check]:
     ]
 
 
-def staging_checks(max_rows: int = 200_000) -> list[Check]:
+def staging_checks(max_rows: int | None = None) -> list[Check]:
     t = "staged"
     return [
         _rows(t, 100, max_rows),
@@ -109,7 +109,7 @@ def staging_checks(max_rows: int = 200_000) -> list[Check]:
     ]
 
 
-def intermediate_checks(max_rows: int = 200_000) -> list[Check]:
+def intermediate_checks(max_rows: int | None = None) -> list[Check]:
     d, a, e = "deduplicated", "artist_profile", "enriched"
     return [
         _combo(d, ["track_id"]),
@@ -219,7 +219,7 @@ def singular_checks() -> list[Check]:
     ]
 
 
-def warehouse_suite(max_rows: int = 200_000) -> list[Check]:
+def warehouse_suite(max_rows: int | None = None) -> list[Check]:
     """All declared checks: raw, staging, intermediate, marts, scorecard and singular."""
     return (
         raw_checks()

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cadence.functions import timestamp_lit
 from cadence.sources.tables import RAW_TRACKS_SCHEMA, conform
@@ -32,30 +32,44 @@ def ingest_csv(
     now: datetime,
     schema: StructType = RAW_TRACKS_SCHEMA,
     na_tokens: Sequence[str] = NA_TOKENS,
+    multi_line: bool = True,
+    count_rejected: bool = False,
 ) -> DataFrame:
-    """Read every headered CSV extract under ``path`` into the declared schema.
+    """Read every headered CSV extract under ``path``, subfolders included, into the declared schema.
 
-    Cells are read as text (doubled quotes unescaped), NULL tokens become
-    NULL, then each declared column is cast. Lineage columns are added:
-    ``_loaded_at`` = ``now`` and ``_source_file`` = the file each row came from.
+    Each file's columns are matched by its own header, so their order may differ between
+    files; a column that a file lacks is NULL. NULL tokens and empty cells become NULL, and
+    so does a cell that does not read as its declared type; with ``count_rejected`` the
+    column ``rejected_cells`` counts those of each row. ``_loaded_at`` is ``now`` and
+    ``_source_file`` the file a row came from. Without ``multi_line`` cells cannot hold line
+    breaks, and large files are read in parts.
     """
-    data_fields = [f for f in schema.fields if f.name not in ("_loaded_at", "_source_file")]
-    text_schema = StructType([f.__class__(f.name, StringType()) for f in data_fields])
-    files = (
-        spark.read.option("header", True)
+    fields = [f for f in schema.fields if f.name not in ("_loaded_at", "_source_file")]
+    names = [f.name for f in fields]
+    cells = StructType([StructField(f"_c{i}", StringType()) for i in range(len(fields))])
+    rows = (
+        spark.read.option("header", False)
         .option("escape", '"')
-        .option("multiLine", True)
-        .schema(text_schema)
+        .option("multiLine", multi_line)
+        .option("recursiveFileLookup", True)
+        .schema(cells)
         .csv(path)
+        .select(F.array(*cells.names).alias("_cells"), F.col("_metadata.file_path").alias("_source_file"))
     )
-    tokens = list(na_tokens)
-    cols = []
-    for f in data_fields:
-        c = F.col(f"`{f.name}`")
-        c = F.when(c.isin(tokens), F.lit(None)).otherwise(c)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return files.select(
-        *cols,
-        timestamp_lit(now).alias("_loaded_at"),
-        F.col("_metadata.file_path").alias("_source_file"),
-    ).select(*[f.name for f in schema.fields]).transform(lambda df: conform(df, schema, "csv extracts"))
+    known = F.array(*[F.lit(n) for n in names])
+    is_header = F.forall("_cells", lambda c: c.isNull() | F.array_contains(known, c)) & F.exists("_cells", lambda c: c.isNotNull())
+    headers = rows.where(is_header).select("_source_file", F.col("_cells").alias("_header")).distinct()
+    placed = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "_source_file")
+    # Cells by their column's name; a null header cell names nothing.
+    named = F.map_from_entries(F.filter(F.arrays_zip("_header", "_cells"), lambda e: e["_header"].isNotNull()))
+    by_name = placed.select("_source_file", named.alias("_named"))
+    texts = by_name.select("_source_file", *[F.try_element_at("_named", F.lit(n)).alias(n) for n in names])
+    cells = texts.select("_source_file", *[F.when(~F.col(n).isin([*na_tokens, ""]), F.col(n)).alias(n) for n in names])
+    numbers = [f for f in fields if f.dataType != StringType()]
+    rejected = sum((F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).cast("int") for f in numbers)
+    loaded = cells.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields],
+        timestamp_lit(now).alias("_loaded_at"), "_source_file", rejected.alias("rejected_cells"),
+    )
+    table = conform(loaded.select(*schema.names, "rejected_cells"), StructType([*schema.fields, StructField("rejected_cells", IntegerType())]), "csv extracts")
+    return table if count_rejected else table.drop("rejected_cells")

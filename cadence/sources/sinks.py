@@ -8,9 +8,9 @@ whole per suite evaluation. A retried job therefore never doubles rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -46,12 +46,12 @@ def publish_tables(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     return out
 
 
-def write_run_partition(df: DataFrame, path: str, run_col: str) -> None:
-    """Write rows partitioned by ``run_col``, replacing only the runs present in ``df``."""
+def write_run_partition(df: DataFrame, path: str, *keys: str) -> None:
+    """Write rows partitioned by ``keys``, replacing only the runs present in ``df``."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_col)
+        .partitionBy(*keys)
         .parquet(path)
     )
 
@@ -67,17 +67,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def append_run(log: DataFrame, new_rows: DataFrame, path: str, run_col: str, run_id: str) -> None:
-    """Add one run's rows to a run-partitioned log, replacing only that run.
+def append_run(log: DataFrame, new_rows: DataFrame, path: str, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Add one run's rows to a log and return the whole log.
 
-    The first time the log is written at ``path`` it is seeded with the
-    delivered history (without the current run); afterwards only the current
-    run's partition is rewritten, so a retry never touches other runs.
+    Only rows of own runs are stored at ``path``, partitioned by ``keys`` (the run's id
+    first), so a retry replaces its own rows alone. The delivered ``log`` is read anew each
+    time: rows delivered later appear, and those without a run id stay. A delivered row with
+    the id of an own run gives way to it. Own rows are numbered after the largest delivered
+    id, so no id occurs twice however the log grows.
     """
-    spark = new_rows.sparkSession
-    if not table_exists(spark, path):
-        write_run_partition(log.where(F.col(run_col) != run_id), path, run_col)
-    write_run_partition(new_rows, path, run_col)
+    spark = log.sparkSession
+    run = keys[0]
+    last = 0
+    if table_exists(spark, path):
+        stored = spark.read.schema(log.schema).parquet(path)
+        others = stored.join(new_rows.select(*keys).distinct(), list(keys), "left_anti")
+        last = others.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()["id"]
+    # A run adds a few rows, one per metric or one verdict.
+    number = F.row_number().over(Window.orderBy(order_col))
+    write_run_partition(new_rows.withColumn("id", (F.lit(last) + number).cast("long")), path, *keys)
+    own = read_partitioned(spark, path, log.schema)
+    delivered = log.join(own.select(run).distinct(), run, "left_anti").select(*log.columns)
+    largest = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()["id"]
+    return delivered.unionByName(own.withColumn("id", F.col("id") + F.lit(largest)))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -95,7 +107,13 @@ def store_failures(failures: DataFrame, path: str) -> DataFrame:
     The whole store is replaced, so a check that now passes loses the rows it
     had before; readers filtering on one check read one partition.
     """
-    failures.write.mode("overwrite").partitionBy("check_id").parquet(path)
+    (
+        failures.hint("rebalance", "check_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("check_id")
+        .parquet(path)
+    )
     stored = failures.sparkSession.read.schema(FAILURE_SCHEMA).parquet(path)
     return stored.select("check_id", "severity", "tested_value", "source_file", "failing_row")
 

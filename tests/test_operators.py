@@ -8,15 +8,16 @@ import tempfile
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadence.operators import checks as ck
-from cadence.operators.ranking import approx_percent_rank, exact_percent_rank, exact_quantiles
+from cadence.operators.ranking import approx_percent_rank, exact_percent_rank, exact_quantiles, value_ranks
 from cadence.operators.suite import Check, failing_rows, run_checks
 from cadence.plans import history, quality
-from cadence.sources.sinks import read_partitioned, store_failures, write_run_partition
-from cadence.sources.tables import METRIC_LOG_SCHEMA
+from cadence.sources.sinks import append_run, store_failures
+from cadence.sources.tables import METRIC_LOG_SCHEMA, SLA_LOG_SCHEMA
 from tests.rows import raw_rows
 
 NOW = dt.datetime(2027, 1, 7)
@@ -195,20 +196,37 @@ def test_stored_failures_are_replaced_per_run(spark):
     assert store_failures(failing_rows(good, decl, "_source_file"), path).count() == 0
 
 
-def test_run_partitioned_history_is_idempotent(spark):
+def test_history_keeps_every_row_and_repeats_no_id(spark):
     path = tempfile.mkdtemp(prefix="hist-") + "/log"
-    old = spark.createDataFrame(
-        [(1, "r1", NOW, "Completeness", "fct_tracks", None, "total_rows", 5.0, None, True, None, 5, NOW)],
-        METRIC_LOG_SCHEMA,
-    )
-    metrics = spark.createDataFrame([("Completeness", "total_rows", 7.0, None, True)],
-                                    "dimension string, metric_name string, metric_value double, threshold_value double, passed boolean")
-    for _ in range(2):
-        write_run_partition(old, path, "run_id")
-        new = history.with_fresh_ids(history.append_metric_rows(metrics, "r2", NOW), old, "metric_name")
-        write_run_partition(new, path, "run_id")
-    out = read_partitioned(spark, path, METRIC_LOG_SCHEMA).collect()
-    assert sorted((r.run_id, r.metric_value, r.id) for r in out) == [("r1", 5.0, 1), ("r2", 7.0, 2)]
+    row = lambda i, run: (i, "job", NOW, NOW, True, 0, run, NOW)
+    status = lambda: spark.createDataFrame([(NOW, True)], "latest_load timestamp, sla_met boolean")
+    delivered = [row(1, "r1"), row(2, None)]
+    for run, pipeline in (("r2", "build"), ("r2", "monitor"), ("r3", "build"), ("r2", "build")):
+        log = spark.createDataFrame(delivered, SLA_LOG_SCHEMA)
+        new = history.sla_log_row(status(), run, NOW, pipeline)
+        out = append_run(log, new, path, ["dag_run_id", "pipeline_name"], "pipeline_name").collect()
+        assert len({r.id for r in out}) == len(out)
+        assert {(r.id, r.dag_run_id) for r in out if r.pipeline_name == "job"} == {(r[0], r[6]) for r in delivered}
+        delivered.append(row(len(delivered) + 1, f"later-{len(delivered)}"))
+    assert sorted((r.dag_run_id, r.pipeline_name) for r in out if r.pipeline_name != "job") == [
+        ("r2", "build"), ("r2", "monitor"), ("r3", "build"),
+    ]
+
+
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(60_000).select(F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = value_ranks(df, "v", buckets=16)
+        placed = ranks.select("v", "_before").toPandas().sort_values("v")
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert placed["_before"].tolist() == list(range(len(placed)))
+
+
+def test_unknown_check_type_is_an_error(spark):
+    with pytest.raises(ValueError, match="not_nul"):
+        run_checks(spark, {"t": spark.range(1)}, [Check("c", "not_nul", "t", "id")], NOW)
 
 
 def test_metric_history_dedup_prefers_latest_attempt(spark):

@@ -38,6 +38,19 @@ def test_csv_extracts_read_every_file_with_null_tokens_and_quotes(spark):
     assert a2._source_file.endswith("tracks_1.csv") and a2._loaded_at == now
 
 
+def test_csv_columns_are_matched_by_each_files_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up extracts: the second has its columns in reverse and a word where a number belongs.
+    row = "a{},Title,Artist,Album,pop,2020,US,L,0,{},0.6,0.1,120,-5,200000,1,1,50,1000"
+    for i, (order, energy) in enumerate(((1, "0.5"), (-1, "loud"))):
+        lines = [",".join(line.split(",")[::order]) for line in (HEADER, row.format(i, energy))]
+        with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    out = ingest_csv(spark, folder, dt.datetime(2027, 1, 7), count_rejected=True).collect()
+    got = sorted((r.track_id, r.track_name, r.artist_name, r.energy, r.stream_count, r.rejected_cells) for r in out)
+    assert got == [("a0", "Title", "Artist", 0.5, 1000, 0), ("a1", "Title", "Artist", None, 1000, 1)]
+
+
 def test_missing_extracts_fail(spark):
     with pytest.raises(Exception):
         read_raw_extracts(spark, tempfile.mkdtemp(prefix="none-") + "/absent").count()
