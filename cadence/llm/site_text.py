@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.workspace import Workspace
+from cadence.llm.workspace import Workspace, sent_if_small
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = set(
@@ -169,6 +169,8 @@ def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: i
         .groupBy("host")
         .agg(F.collect_list("path").alias("low"))
     )
+    # A row for each site with such branches; sent to the pages, whose texts then stay where they are.
+    low = sent_if_small(space.store(low, "low"))
     article = F.filter("blocks", lambda b: b["main"])
     rest = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
     text = F.transform(F.when(F.size(article) > 0, article).otherwise(rest), lambda b: b["text"])
