@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.jobs.common import context, output_path, tables, warehouse
-from cadence.plans import quality
+from cadence.plans import history, quality
 from cadence.sources.raw import ingest_csv, read_raw_extracts
-from cadence.sources.sinks import publish_table, publish_tables
+from cadence.sources.sinks import publish_table, publish_tables, read_partitioned, write_run_partition
 
 
 def load_raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,6 +22,18 @@ def load_csv_extracts(spark: SparkSession, tables_dir: str, extracts: str) -> Da
     return publish_table(raw, output_path(spark, tables_dir, "warehouse", "raw_tracks_csv"), "raw_tracks")
 
 
+def snapshot_track_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the delivered loads to the track history and return every version with its period.
+
+    The history is stored by load: a later load adds its own part, and a load that is
+    applied again replaces its part with the same rows.
+    """
+    path = output_path(spark, tables_dir, "history", "track_versions")
+    versions = history.track_versions(tables(spark, tables_dir).tracks_raw)
+    write_run_partition(versions.hint("rebalance", "load"), path, "load")
+    return history.track_periods(read_partitioned(spark, path, versions.schema))
+
+
 def load_country_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the valid-countries lookup with text columns kept exactly."""
     seed = tables(spark, tables_dir).country_seed

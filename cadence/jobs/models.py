@@ -1,13 +1,15 @@
-"""Jobs that return one warehouse model each."""
+"""Jobs that return one warehouse model each, and the comparison of two builds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.jobs.common import warehouse
+from cadence.jobs.common import context, tables, warehouse
 from cadence.operators.ranking import approx_percent_rank
 from cadence.plans import intermediate, marts, staging
+from cadence.plans.comparison import compare_builds
+from cadence.plans.warehouse import TrackWarehouse
 
 
 def stage_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +121,22 @@ def fct_streaming_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
+
+
+COMPARED = [
+    "genre", "country", "record_label", "release_year", "release_month", "popularity_score", "streaming_counts",
+]
+
+
+def compare_daily_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The track fact of all raw rows against that without the latest day's loads, column by column.
+
+    Rows without a load time are in both. The fact takes the compared columns from the
+    deduplicated tracks as they are, so no ranks or tiers are computed.
+    """
+    t = tables(spark, tables_dir)
+    raw, day = t.tracks_raw, F.to_date("_loaded_at")
+    latest = raw.agg(F.max(day)).first()[0]
+    earlier = raw.where(F.col("_loaded_at").isNull() | (day < F.lit(latest)))
+    before, after = (TrackWarehouse(rows, t.country_seed, context(spark)).deduplicated for rows in (earlier, raw))
+    return compare_builds(before, after, "track_id", COMPARED)

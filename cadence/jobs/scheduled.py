@@ -3,10 +3,11 @@
 * ``daily_warehouse_build``: raw extracts to staged, deduplicated and enriched
   tracks, five dimensions, two facts and the scorecard, written to shared
   storage; the whole declared suite is evaluated, raw failures are stored,
-  the gate is decided and the published tables are replaced.
-* ``quality_monitor_run``: monitor metrics and SLA status appended to their
-  run-partitioned logs, catalog checks evaluated and failures stored, then
-  the failure summary and the alert rows.
+  the gate is decided and the published tables are replaced. A failed gate
+  keeps the scorecard published before.
+* ``quality_monitor_run``: reads the track fact that the last build published;
+  monitor metrics and SLA status are appended to their run-partitioned logs,
+  failures of the catalog checks stored, and alerts returned with samples.
 
 Models that several later steps read (deduplicated, enriched, marts) are
 written once and read back, which cuts their lineage: a lost executor costs a
@@ -15,17 +16,19 @@ re-read of stored files, not a recomputation from the raw extracts.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.jobs.common import context, output_path, tables, warehouse
 from cadence.jobs.loads import PUBLISHED
-from cadence.operators.suite import checks_from_catalog, failing_rows, run_checks
+from cadence.operators.suite import checks_from_catalog, failing_rows, run_checks, suite_failures
 from cadence.plans import history, quality
-from cadence.plans.suite import warehouse_suite
+from cadence.plans.suite import declared_suite, warehouse_suite
 from cadence.plans.warehouse import TrackWarehouse
 from cadence.sources.raw import read_raw_extracts
-from cadence.sources.sinks import append_run, publish_table, publish_tables, store_failures
+from cadence.sources.sinks import append_run, publish_table, publish_tables, store_failures, table_exists
 
 STORED_MODELS = [
     "staged", "deduplicated", "enriched", "artist_profile", "dim_artists", "dim_genres", "dim_countries",
@@ -62,6 +65,46 @@ def full_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_checks(spark, built, warehouse_suite(row_limit(spark)), wh.ctx.now)
 
 
+#: Built models under the names that the suite catalog gives them.
+CATALOG_NAMES = {
+    "stage_tracks": "staged", "dedup_tracks": "deduplicated", "enrich_tracks": "enriched",
+    "quality_scorecard": "dq_metrics_summary",
+}
+
+
+def store_suite_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store what each check of the suite catalog found wrong in any layer, replacing all earlier rows."""
+    wh = warehouse(spark, tables_dir)
+    built = materialize(spark, tables_dir, wh)
+    models = built | {name: built[model] for name, model in CATALOG_NAMES.items()}
+    suite = declared_suite(tables(spark, tables_dir).suite_catalog)
+    found = suite_failures(spark, models, suite, wh.ctx.now)
+    return store_failures(found, output_path(spark, tables_dir, "failures", "suite"))
+
+
+def refresh_scorecard(wh: TrackWarehouse, catalog: DataFrame, root: str) -> DataFrame:
+    """Build the warehouse under ``root`` and let the gate decide on its scorecard.
+
+    The raw table and the marts are always replaced. The scorecard is replaced only if no
+    check of ``catalog`` with severity ``error`` fails on the raw rows; most rows allowed
+    are not checked, so growth alone fails no run. Returns the scorecard published then,
+    without rows if no run has passed yet.
+    """
+    publish_table(wh.raw, f"{root}/raw_tracks")
+    for name in STORED_MODELS[1:]:
+        wh.replace(**{name: publish_table(getattr(wh, name), f"{root}/{name}")})
+    checks = [
+        replace(c, max_value=None) if c.check_type == "row_count_between" else c
+        for c in checks_from_catalog(catalog, "tracks_raw")
+    ]
+    verdict = quality.quality_gate(run_checks(wh.spark, {"tracks_raw": wh.raw}, checks, wh.ctx.now)).first()
+    path = f"{root}/dq_metrics_summary"
+    scorecard = quality.quality_scorecard(wh.fct_tracks, wh.dim_genres, wh.dim_countries, wh.ctx.now, wh.ctx.run_id)
+    if verdict["gate"] == "pass":
+        return publish_table(scorecard, path)
+    return wh.spark.read.parquet(path) if table_exists(wh.spark, path) else scorecard.where(F.lit(False))
+
+
 def daily_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, check, gate and publish the warehouse; one summary row per step output."""
     ctx = context(spark)
@@ -79,10 +122,9 @@ def daily_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         output_path(spark, tables_dir, "failures", "raw_checks"),
     )
     gate = quality.quality_gate(results).first()
-    published = {
-        "raw_tracks": read_raw_extracts(spark, t.path("tracks_raw")),
-        **{name: built[name] for name in PUBLISHED if name != "raw_tracks"},
-    }
+    built["raw_tracks"] = read_raw_extracts(spark, t.path("tracks_raw"))
+    held_back = set() if gate["gate"] == "pass" else {"dq_metrics_summary"}
+    published = {name: built[name] for name in PUBLISHED if name not in held_back}
     counts = publish_tables(published, output_path(spark, tables_dir, "warehouse", "").rstrip("/"))
     summary = counts.select(
         F.lit("publish").alias("step"), "table_name", "row_count", F.lit("written").alias("status")
@@ -94,12 +136,15 @@ def daily_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.unionByName(gate_row)
 
 
-def quality_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four-hourly monitor: metrics and SLA to their logs, checks, failure summary, alerts."""
+def quality_monitor_run(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    """Four-hourly monitor: metrics and SLA to their logs, checks, alerts with samples of failing values.
+
+    Reads the track fact as the last build left it in the folder ``published`` (by default
+    that of ``daily_warehouse_build``) and fails if there is none.
+    """
     ctx = context(spark)
     t = tables(spark, tables_dir)
-    wh = warehouse(spark, tables_dir)
-    fact = publish_table(wh.fct_tracks, output_path(spark, tables_dir, "monitor", "fct_tracks"))
+    fact = spark.read.parquet(f"{published}/fct_tracks" if published else output_path(spark, tables_dir, "warehouse", "fct_tracks"))
     metrics = quality.monitor_metrics(fact)
     sla = quality.sla_status(fact, ctx.now)
 
@@ -114,8 +159,9 @@ def quality_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     catalog = checks_from_catalog(t.check_catalog, "tracks_raw")
     stored = store_failures(
-        failing_rows(wh.raw, catalog, source_col="_source_file"),
+        failing_rows(t.tracks_raw, catalog, source_col="_source_file"),
         output_path(spark, tables_dir, "failures", "raw_checks"),
     )
     summary = quality.failure_summary(stored, t.check_catalog)
-    return quality.evaluate_alerts(summary, sla, logged.select("metric_name", "metric_value"))
+    alerts = quality.evaluate_alerts(summary, sla, logged.select("metric_name", "metric_value"))
+    return quality.with_samples(alerts, quality.failure_samples(stored))

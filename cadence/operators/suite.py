@@ -13,7 +13,8 @@ each table a small, fixed number of times:
   checks an anti join, and singular checks count their own failure rows.
 
 ``failing_rows`` keeps the failing rows of the row-level checks of one table
-in one pass, for storage and later drill-down.
+in one pass, for storage and later drill-down; ``suite_failures`` does so for
+every type of check over all tables.
 """
 
 from __future__ import annotations
@@ -94,8 +95,13 @@ def _long(rows: list[Column]) -> Column:
     return F.inline(F.array(*rows))
 
 
-def _failure_row(check_id: str, failures: Column) -> Column:
-    return F.struct(F.lit(check_id).alias("check_id"), failures.cast("long").alias("failures"))
+def _failure_row(check_id: str, failures: Column, statistic: Column | None = None) -> Column:
+    tested = F.lit(None) if statistic is None else statistic
+    return F.struct(
+        F.lit(check_id).alias("check_id"),
+        failures.cast("long").alias("failures"),
+        tested.cast("string").alias("statistic"),
+    )
 
 
 def _table_pass(df: DataFrame, checks: Sequence[Check], now: datetime) -> DataFrame | None:
@@ -114,25 +120,22 @@ def _table_pass(df: DataFrame, checks: Sequence[Check], now: datetime) -> DataFr
             rows.append(_failure_row(chk.check_id, F.col(name)))
         elif t == "row_count_between":
             bad = outside(n, chk.min_value, chk.max_value)
-            rows.append(_failure_row(chk.check_id, F.when(bad, 1).otherwise(0)))
+            rows.append(_failure_row(chk.check_id, F.when(bad, 1).otherwise(0), n))
         elif t == "mean_between":
             aggs.append(F.avg(F.col(chk.column).cast("double")).alias(name))
             v = F.col(name)
             bad = v.isNull() | outside(v, chk.min_value, chk.max_value)
-            rows.append(_failure_row(chk.check_id, F.when(bad, 1).otherwise(0)))
+            rows.append(_failure_row(chk.check_id, F.when(bad, 1).otherwise(0), v))
         elif t == "recent_data":
             aggs.append(F.max(chk.column).alias(name))
             threshold = timestamp_lit(now - timedelta(hours=chk.hours or 48))
             bad = F.col(name).isNull() | (F.col(name) < threshold)
-            rows.append(_failure_row(chk.check_id, F.when(bad, 1).otherwise(0)))
+            rows.append(_failure_row(chk.check_id, F.when(bad, 1).otherwise(0), F.col(name)))
     return df.agg(*aggs).select(_long(rows))
 
 
-def _census_pass(df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
-    """Uniqueness and distinct-count checks of one table in a single shuffle."""
-    census = [c for c in checks if c.check_type in CENSUS]
-    if not census:
-        return None
+def _value_counts(df: DataFrame, census: Sequence[Check]) -> DataFrame:
+    """How often each non-NULL value or combination occurs, for all ``census`` checks in one shuffle."""
     pairs = F.array_compact(
         F.array(
             *[
@@ -144,10 +147,20 @@ def _census_pass(df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
             ]
         )
     )
-    counted = (
+    return (
         df.select(F.explode(pairs).alias("_p"))
         .groupBy(F.col("_p.k").alias("check_id"), F.col("_p.v").alias("v"))
         .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def _census_pass(df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
+    """Uniqueness and distinct-count checks of one table in a single shuffle."""
+    census = [c for c in checks if c.check_type in CENSUS]
+    if not census:
+        return None
+    counted = (
+        _value_counts(df, census)
         .groupBy("check_id")
         .agg(F.count(F.lit(1)).alias("distinct_values"), F.count_if(F.col("rows") > 1).alias("repeated"))
     )
@@ -161,7 +174,9 @@ def _census_pass(df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
             limit = F.when(F.col("check_id") == cid, F.lit(float(lim))).otherwise(limit)
     reached = F.coalesce(F.col("distinct_values") >= limit, F.lit(False))
     failures = F.when(is_distinct, F.when(reached, 1).otherwise(0)).otherwise(F.col("repeated"))
-    return counted.select("check_id", failures.cast("long").alias("failures"))
+    return counted.select(
+        "check_id", failures.cast("long").alias("failures"), F.col("distinct_values").cast("string").alias("statistic")
+    )
 
 
 def _quantile_pass(df: DataFrame, chk: Check) -> DataFrame:
@@ -169,17 +184,20 @@ def _quantile_pass(df: DataFrame, chk: Check) -> DataFrame:
     v = F.col("value")
     bad = v.isNull() | outside(v, chk.min_value, chk.max_value)
     return exact_quantiles(df, chk.column, [q]).select(
-        F.lit(chk.check_id).alias("check_id"), F.when(bad, 1).otherwise(0).cast("long").alias("failures")
-    )
+        _failure_row(chk.check_id, F.when(bad, 1).otherwise(0), v).alias("_r")
+    ).select("_r.*")
+
+
+def _orphan_keys(tables: Mapping[str, DataFrame], chk: Check) -> DataFrame:
+    """Keys ``_k`` without a parent and their rows ``_n``; counted first, so a hot key is one row in the join."""
+    child = tables[chk.table].groupBy(F.col(chk.column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    parent = tables[chk.other_table].select(F.col(chk.other_column).alias("_p"))
+    return child.where(F.col("_k").isNotNull()).join(parent, F.col("_k") == F.col("_p"), "left_anti")
 
 
 def _relationship_pass(tables: Mapping[str, DataFrame], chk: Check) -> DataFrame:
-    child = tables[chk.table].select(F.col(chk.column).alias("_k")).where(F.col("_k").isNotNull())
-    parent = tables[chk.other_table].select(F.col(chk.other_column).alias("_p")).distinct()
-    orphans = child.join(parent, F.col("_k") == F.col("_p"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(chk.check_id).alias("check_id"), "failures"
-    )
+    total = _orphan_keys(tables, chk).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n"))
+    return total.select(_failure_row(chk.check_id, F.col("n")).alias("_r")).select("_r.*")
 
 
 def _row_count_equal_pass(tables: Mapping[str, DataFrame], chk: Check) -> DataFrame:
@@ -189,16 +207,16 @@ def _row_count_equal_pass(tables: Mapping[str, DataFrame], chk: Check) -> DataFr
         F.max(F.when(F.col("side") == 0, F.col("n"))).alias("a"),
         F.max(F.when(F.col("side") == 1, F.col("n"))).alias("b"),
     )
+    differ = F.when(F.col("a") == F.col("b"), 0).otherwise(1)
     return both.select(
-        F.lit(chk.check_id).alias("check_id"),
-        F.when(F.col("a") == F.col("b"), 0).otherwise(1).cast("long").alias("failures"),
-    )
+        _failure_row(chk.check_id, differ, F.concat_ws(" and ", "a", "b")).alias("_r")
+    ).select("_r.*")
 
 
 def _singular_pass(tables: Mapping[str, DataFrame], chk: Check) -> DataFrame:
-    return chk.singular(tables).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(chk.check_id).alias("check_id"), "failures"
-    )
+    return chk.singular(tables).agg(F.count(F.lit(1)).alias("n")).select(
+        _failure_row(chk.check_id, F.col("n")).alias("_r")
+    ).select("_r.*")
 
 
 def run_checks(
@@ -207,7 +225,8 @@ def run_checks(
     """Evaluate a suite into one row per check.
 
     Columns: check_id, check_type, table_name, column_name, severity,
-    failures, status (``pass`` when failures = 0, else the severity).
+    failures, status (``pass`` when failures = 0, else the severity), and for
+    checks of a statistic its value as text.
     """
     known = ROW_LEVEL | CENSUS | STATISTIC | QUANTILE | {"relationship", "row_count_equal", "singular"}
     if unknown := sorted({c.check_type for c in checks} - known):
@@ -250,6 +269,7 @@ def run_checks(
         "severity",
         failures.alias("failures"),
         F.when(failures == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"),
+        "statistic",
     )
 
 
@@ -286,6 +306,57 @@ def failing_rows(df: DataFrame, checks: Sequence[Check], source_col: str | None
     )
 
 
+def suite_failures(
+    spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check], now: datetime
+) -> DataFrame:
+    """What every check of a suite found wrong, as many rows per check as ``run_checks`` counts failures.
+
+    A row per failing table row, per repeated value or combination, per row of a
+    singular check, and one for a statistic out of bounds. Columns: check_id,
+    table_name, severity, tested_value (the failing or repeated value as text; NULL for
+    combinations, singular checks and statistics) and failing_row (JSON).
+    """
+    none = F.lit(None).cast("string").alias("tested_value")
+    parts = []
+    for name, df in tables.items():
+        group = [c for c in checks if c.table == name]
+        if rows := [c for c in group if c.check_type in ROW_LEVEL]:
+            parts.append(failing_rows(df, rows).select("check_id", "tested_value", "failing_row"))
+        if keys := [c for c in group if c.check_type in ("unique", "unique_combination")]:
+            single = F.col("check_id").isin([c.check_id for c in keys if c.check_type == "unique"])
+            parts.append(
+                _value_counts(df, keys).where("rows > 1").select(
+                    "check_id",
+                    F.when(single, F.col("v")).alias("tested_value"),
+                    F.to_json(F.struct(F.col("v").alias("key"), "rows")).alias("failing_row"),
+                )
+            )
+        for chk in group:
+            label = F.lit(chk.check_id).alias("check_id")
+            if chk.check_type == "relationship":
+                found = df.join(_orphan_keys(tables, chk), F.col(chk.column) == F.col("_k"), "left_semi")
+                value = value_text(F.col(chk.column)).alias("tested_value")
+            elif chk.check_type == "singular":
+                found, value = chk.singular(tables), none
+            else:
+                continue
+            row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in found.columns]))
+            parts.append(found.select(label, value, row.alias("failing_row")))
+    of_rows = ROW_LEVEL | {"unique", "unique_combination", "relationship", "singular"}
+    if others := [c for c in checks if c.check_type not in of_rows]:
+        tested = F.to_json(F.struct("check_type", "column_name", "statistic")).alias("failing_row")
+        parts.append(run_checks(spark, tables, others, now).where("failures > 0").select("check_id", none, tested))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    declared = spark.createDataFrame(
+        [(c.check_id, c.table, c.severity) for c in checks], "check_id string, table_name string, severity string"
+    )
+    return found.join(F.broadcast(declared), "check_id").select(
+        "check_id", "table_name", "severity", "tested_value", "failing_row"
+    )
+
+
 def checks_from_catalog(catalog: DataFrame, table: str) -> list[Check]:
     """Turn a check-catalog table into declarations.
 

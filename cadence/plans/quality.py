@@ -332,6 +332,12 @@ def evaluate_alerts(
     return checks.unionByName(sla_rows).unionByName(metric_rows)
 
 
+def with_samples(alerts: DataFrame, samples: DataFrame) -> DataFrame:
+    """Alerts with the samples of failing values of their check, NULL where there are none."""
+    of_check = (F.col("alert_type") == "CHECK") & (F.col("subject") == F.col("check_id"))
+    return alerts.join(samples.select("check_id", "samples"), of_check, "left").drop("check_id")
+
+
 def quality_gate(results: DataFrame) -> DataFrame:
     """One verdict for a run: fail on any error-status check; warnings never fail."""
     s = F.col("status")

@@ -7,6 +7,7 @@ dim_artists, dim_countries, dim_labels, dim_date, dq_metrics_summary.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.suite import Check
@@ -229,3 +230,36 @@ def warehouse_suite(max_rows: int | None = None) -> list[Check]:
         + scorecard_checks()
         + singular_checks()
     )
+
+
+#: Queries whose rows are the failures of a declared assertion.
+ASSERTIONS = {
+    "audio_features_bounded": lambda t: quality.audio_features_bounded(t["stage_tracks"]),
+    "release_year_failures": lambda t: quality.release_year_failures(t["stage_tracks"]),
+    "negative_stream_failures": lambda t: quality.negative_stream_failures(t["stage_tracks"]),
+    "tempo_failures": lambda t: quality.tempo_failures(t["stage_tracks"]),
+    "orphan_genre_facts": lambda t: quality.orphan_genre_facts(t["fct_tracks"], t["dim_genres"]),
+}
+
+
+def declared_suite(catalog: DataFrame) -> list[Check]:
+    """The checks of a suite catalog, one declaration per row, read like a configuration file."""
+    return [
+        Check(
+            check_id=r.check_id,
+            check_type="singular" if r.check_type == "assertion" else r.check_type,
+            table=r.table_name,
+            column=r.column_name,
+            columns=tuple(r.key_columns or ()),
+            min_value=r.min_value,
+            max_value=r.max_value,
+            accepted=tuple(r.accepted_values or ()),
+            quantile=r.quantile,
+            other_table=r.compare_table,
+            other_column=r.column_name,
+            hours=int(r.max_value) if r.check_type == "recent_data" and r.max_value is not None else None,
+            severity=r.severity,
+            singular=ASSERTIONS[r.compare_table] if r.check_type == "assertion" else None,
+        )
+        for r in catalog.orderBy("check_id").collect()
+    ]

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def publish_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
@@ -114,16 +114,4 @@ def store_failures(failures: DataFrame, path: str) -> DataFrame:
         .partitionBy("check_id")
         .parquet(path)
     )
-    stored = failures.sparkSession.read.schema(FAILURE_SCHEMA).parquet(path)
-    return stored.select("check_id", "severity", "tested_value", "source_file", "failing_row")
-
-
-FAILURE_SCHEMA = StructType(
-    [
-        StructField("severity", StringType()),
-        StructField("tested_value", StringType()),
-        StructField("source_file", StringType()),
-        StructField("failing_row", StringType()),
-        StructField("check_id", StringType()),
-    ]
-)
+    return read_partitioned(failures.sparkSession, path, failures.schema)

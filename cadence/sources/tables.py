@@ -67,6 +67,15 @@ CHECK_CATALOG_SCHEMA = StructType(
     ]
 )
 
+SUITE_CATALOG_SCHEMA = StructType(
+    [
+        StructField("table_name", StringType()),
+        StructField("key_columns", ArrayType(StringType())),
+        StructField("compare_table", StringType()),
+        *CHECK_CATALOG_SCHEMA.fields,
+    ]
+)
+
 METRIC_LOG_SCHEMA = StructType(
     [
         StructField("id", LongType()),
@@ -103,6 +112,7 @@ SCHEMAS = {
     "country_seed": COUNTRY_SEED_SCHEMA,
     "genre_seed": GENRE_SEED_SCHEMA,
     "check_catalog": CHECK_CATALOG_SCHEMA,
+    "suite_catalog": SUITE_CATALOG_SCHEMA,
     "metric_log": METRIC_LOG_SCHEMA,
     "sla_log": SLA_LOG_SCHEMA,
 }
@@ -164,6 +174,10 @@ class TableSet:
     def check_catalog(self) -> DataFrame:
         return self.read("check_catalog")
 
+    @property
+    def suite_catalog(self) -> DataFrame:
+        return self.read("suite_catalog")
+
     @property
     def metric_log(self) -> DataFrame:
         return self.read("metric_log")

@@ -89,4 +89,5 @@ def test_scheduled_jobs_run_end_to_end(spark, data_root):
     assert build["fct_tracks"].row_count == warehouse(spark, sf).enriched.count()
     alerts = scheduled.quality_monitor_run(spark, sf).collect()
     assert all(r.alert_type in ("CHECK", "SLA", "HIGH", "LOW") for r in alerts)
+    assert all(r.samples is None or r.alert_type == "CHECK" for r in alerts)
     assert not math.isnan(sum(r.value for r in alerts if r.value is not None))
