@@ -2,9 +2,9 @@
 
 Signatures are sorted in several orders, each beginning with other hash values. In an
 order, documents with a long common prefix stand together, so candidates are the
-neighbours of a document that share at least ``LEAST_PREFIX`` values with it. Where many
-do, the nearest share more: the prefix that counts grows with the density of the region.
-Links are confirmed on the full shingle sets.
+neighbours of a document that share at least ``LEAST_PREFIX`` values with it. Links are
+confirmed on the full shingle sets. Where more documents share a prefix than are looked at
+as neighbours, all their sets are compared with each other, block by block.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cadence.llm.components import connected_components
-from cadence.llm.workspace import Workspace
+from cadence.llm.workspace import Workspace, sent_if_small
 
 ORDERS = 16
 HASHES = 64
 LEAST_PREFIX = 3
 #: Neighbours of a document that are looked at on each side in each order.
 REACH = 128
+#: Documents, and shingles of all of them, in a block of a crowded region, on average at most.
+BLOCK = 1024
+BLOCK_SHINGLES = 500_000
 _STEP = HASHES // ORDERS
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.array([xxh3_64_intdigest(b"factor %d" % i) | 1 for i in range(HASHES)], np.uint64)
@@ -92,11 +95,19 @@ def crowded(signs: DataFrame) -> DataFrame:
     return prefixes.join(shared, "prefix", "left_semi").select("doc_id").distinct()
 
 
-def candidates(signs: DataFrame, threshold: float, best_only: bool) -> DataFrame:
-    """Pairs (``low``, ``high``, ``alike``) of prefix neighbours whose signatures agree well enough.
+def places(signs: DataFrame) -> DataFrame:
+    """Every document once in each order (``turn``), with the ``region`` of those that share its least prefix there."""
+    turns = signs.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
+    return turns.withColumn("region", F.expr(f"xxhash64(turn, {_order('turn', LEAST_PREFIX)})"))
 
-    ``signs`` has ``doc_id``, ``signature`` and ``label``; pairs with an equal label are left
-    out. With ``best_only`` each document is paired with its most similar earlier one.
+
+def candidates(placed: DataFrame, threshold: float, best_only: bool) -> DataFrame:
+    """Pairs (``low``, ``high``) of prefix neighbours whose signatures agree well enough.
+
+    ``placed`` is from ``places``, with ``label``; pairs with an equal label are left out.
+    With ``best_only`` each document is paired with its most similar earlier one among
+    those near it. Otherwise regions stay whole, and all pairs are found in those of up to
+    ``REACH`` + 1 documents.
     """
     likely = threshold - 4 * (threshold * (1 - threshold) / HASHES) ** 0.5
 
@@ -134,13 +145,9 @@ def candidates(signs: DataFrame, threshold: float, best_only: bool) -> DataFrame
                 low, high, alike = low[first], high[first], alike[first]
             yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array(alike)], names=["low", "high", "alike"])
 
-    orders = signs.select(
-        "doc_id", "label", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "signature"
-    ).withColumn("sorted", F.expr(_order("turn", HASHES))).drop("signature")
-    pairs = (
-        orders.repartitionByRange("turn", "sorted").sortWithinPartitions("turn", "sorted")
-        .mapInArrow(run, "low long, high long, alike double")
-    )
+    orders = placed.withColumn("sorted", F.expr(_order("turn", HASHES))).select("doc_id", "label", "turn", "region", "sorted")
+    dealt = orders.repartitionByRange("turn", "sorted") if best_only else orders.repartition("region")
+    pairs = dealt.sortWithinPartitions("turn", "sorted").mapInArrow(run, "low long, high long, alike double")
     if best_only:
         best = pairs.groupBy("high").agg(F.max(F.struct("alike", "low")).alias("best"))
         return best.select(F.col("best.low").alias("low"), "high")
@@ -166,6 +173,61 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(low, "low").join(high, "high").select("low", "high", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def linked(sets: list[np.ndarray], label: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets which similar pairs of different labels connect, one less than each group has sets."""
+    n = len(sets)
+    sizes = np.fromiter(map(len, sets), np.int64, n)
+    owner = np.repeat(np.arange(n), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    of = np.cumsum(shared) - 1
+    owner, column = owner[shared[column]], of[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((n, n), np.float32)  # exact up to 2**24 shingles
+    for begin in range(0, int(shared.sum()), 2048):
+        own = slice(*np.searchsorted(column, [begin, begin + 2048]))
+        has = np.zeros((n, 2048), np.float32)
+        has[owner[own], column[own] - begin] = 1
+        common += has @ has.T
+    found, left = [], np.ones(n, bool)
+    for root in range(n):
+        reached = [root] if left[root] else []
+        left[root] = False
+        while reached:
+            at = reached.pop()
+            both = common[at].astype(np.int64)
+            new = np.flatnonzero(left & (label != label[at]) & (100 * both >= percent * (sizes[at] + sizes - both)))
+            left[new] = False
+            reached += new.tolist()
+            found += [(at, i) for i in new.tolist()]
+    return found
+
+
+def crowd_links(placed: DataFrame, regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` inside ``regions`` (region, n, size), from comparing every two sets of different labels.
+
+    A region is dealt into blocks, and each two blocks meet in a group of their own, so
+    its pairs spread over tasks and only links become rows.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
+        doc = group.column("doc_id").to_numpy()
+        pairs = np.array(linked(found, group.column("label").to_numpy(), percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": doc[pairs[:, 0]], "b": doc[pairs[:, 1]]})
+
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    dealt = (
+        placed.select("doc_id", "label", "region").join(sent_if_small(regions), "region")
+        .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .join(sets, "doc_id")
+        .withColumn("other", F.expr("explode(if(blocks = 1, array(0), filter(sequence(0, blocks - 1), b -> b != block)))"))
+    )
+    groups = dealt.select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "label", "shingles")
+    return groups.groupBy("region", "low", "high").applyInArrow(run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
@@ -174,7 +236,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     document with that id is ``kept``. Documents with equal sets are one node of the
     search, however many they are. First each node is compared with its most similar
     earlier neighbour. Only pairs in different components can still change the result,
-    so the second search takes all of those.
+    so the second search takes all of those that share a least prefix in any order.
 
     A text without words is linked with nothing. A row without doc_id is kept and has no
     component. Other columns are not read.
@@ -183,11 +245,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = space.store(sketch(docs, shingle_words), "sketches")
     nodes = space.store(
         sketches.where("set_key is not null and doc_id is not null").groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.count(F.lit(1)).alias("n")),
+        .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("n")),
         "nodes",
     )
     busy = space.store(crowded(nodes), "crowded")
-    signs = space.store(nodes.join(busy, "doc_id").select("doc_id", "signature", F.col("doc_id").alias("label")), "signatures")
+    signs = space.store(nodes.join(busy, "doc_id").select("doc_id", "signature", "n_shingles", F.col("doc_id").alias("label")), "signatures")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,19 +261,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(busy, "doc_id")
     sets = space.store(texts.mapInArrow(shingles, "doc_id long, shingles binary"), "sets")
     threshold = percent / 100
-    first = space.store(confirm(candidates(signs, threshold, True), sets, percent), "first")
+    first = space.store(confirm(candidates(places(signs), threshold, True), sets, percent), "first")
     found = connected_components(first, space, "first-components")
     labelled = signs.drop("label").join(found, signs["doc_id"] == found["node"], "left").select(
-        "doc_id", "signature", F.coalesce("component", "doc_id").alias("label")
+        "doc_id", "signature", "n_shingles", F.coalesce("component", "doc_id").alias("label")
+    )
+    placed = places(space.store(labelled, "labelled"))
+    regions = placed.groupBy("region").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"), (F.min("label") != F.max("label")).alias("mixed")
     )
-    second = space.store(confirm(candidates(space.store(labelled, "labelled"), threshold, False), sets, percent), "second")
-    parts = connected_components(first.union(second), space, "components")
+    crowds = space.store(regions.where(F.col("n") > REACH + 1), "crowds")
+    sparse = placed.join(sent_if_small(crowds.select("region")), "region", "left_anti")
+    second = space.store(confirm(candidates(sparse, threshold, False), sets, percent), "second")
+    third = space.store(crowd_links(placed, crowds.where("mixed").drop("mixed"), sets, percent), "third")
+    parts = connected_components(first.union(second).union(third), space, "components")
     classes = (
         nodes.join(parts, nodes["doc_id"] == parts["node"], "left")
         .where("n > 1 or component is not null")
         .select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     )
-    placed = sketches.join(classes, "set_key", "left").select(
+    result = sketches.join(classes, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    return space.finish(placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    return space.finish(result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.llm import near_duplicates as near_duplicates_module
 from cadence.llm import repeats
 from cadence.llm.contamination import build_index, contaminated_documents, proximity_matches
 from cadence.llm.near_duplicates import near_duplicates
@@ -163,6 +164,20 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_are_found_in_a_crowd(spark, monkeypatch):
+    """Made-up pairs at 0.83 among many more copies of a template than are looked at as neighbours, at 0.74 to one another."""
+    monkeypatch.setattr(near_duplicates_module, "REACH", 2)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 100)
+    template = [f"t{i}" for i in range(170)]
+    texts = [" ".join([*template, *(f"own{i}x{j}" for j in range(30))]) for i in range(600)]
+    for pair in range(40):
+        shared = [*template, *(f"pair{pair}x{j}" for j in range(12))]
+        texts += [" ".join([*shared, *(f"side{pair}{side}x{j}" for j in range(18))]) for side in "ab"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    got = {r.doc_id: r.component_id for r in near_duplicates(rows, 1).collect()}
+    assert got == {i: i - (i >= 600 and i % 2) for i in range(680)}
+
+
 def test_contamination_matches_a_scan(spark, docs, none):
     texts = made_up_texts()
     items = [(1, " ".join(texts[3].split()[5:25])), (2, "ONE"), (3, None), (4, "..."), (10, texts[20]), (None, texts[21])]
