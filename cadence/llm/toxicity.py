@@ -46,14 +46,10 @@ def find_voters(sample: DataFrame, max_voters: int) -> list[str]:
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 (toxic if label else other).update(terms(text))
-        found = list(toxic)  # a term of no toxic text cannot vote for toxic
+        found = list(toxic | other)  # rare ones too: another partition may have more of them
         for i in range(0, len(found), 50_000):
             part = found[i : i + 50_000]
             yield pa.RecordBatch.from_pydict({"term": part, "toxic": [toxic[t] for t in part], "other": [other[t] for t in part]})
-        rest = [t for t in other if t not in toxic and other[t] > 1]
-        for i in range(0, len(rest), 50_000):
-            part = rest[i : i + 50_000]
-            yield pa.RecordBatch.from_pydict({"term": part, "toxic": [0] * len(part), "other": [other[t] for t in part]})
 
     sums = sample.select("text", "toxic").mapInArrow(count, "term string, toxic long, other long")
     totals = sample.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("other")).first()

@@ -19,7 +19,7 @@ from cadence.llm.rans import BLOCK_IDS, CHECKPOINT_STEPS, LANES, decode_block, e
 from cadence.llm.shards import shard_documents
 from cadence.llm.site_text import extract_text
 from cadence.llm.token_ids import TextEncoder, default_tokenizer
-from cadence.llm.toxicity import fit_toxicity, score_toxicity
+from cadence.llm.toxicity import find_voters, fit_toxicity, score_toxicity
 from cadence.llm.url_rules import UrlRule, host_word_rule, judge_urls, site_rule
 from cadence.llm.workspace import Workspace
 
@@ -245,6 +245,15 @@ def test_toxicity_learns_words_it_was_not_told(spark, none):
     assert untaught.score(["you idiot", "good day"]).round().tolist() == [1, 0]
 
 
+def test_voters_do_not_depend_on_partitions(spark):
+    """Made-up labelled texts: a word that is in every text is no voter, however the texts are spread."""
+    rows = [("the grumblor" if i % 5 == 0 else f"the day{i % 7}", int(i % 5 == 0)) for i in range(100)]
+    spread, together = (
+        find_voters(spark.createDataFrame(spark.sparkContext.parallelize(rows, n), "text string, toxic int"), 50) for n in (100, 1)
+    )
+    assert spread == together and "grumblor" in spread and "the" not in spread
+
+
 def test_longest_site_rule_decides(spark):
     rules = [site_rule("allow", "org/"), site_rule("block", "example.org/en/1"), host_word_rule("block", "casino"), UrlRule("any", "/private/", (), "block", 1)]
     urls = {
