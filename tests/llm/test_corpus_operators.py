@@ -245,6 +245,17 @@ def test_toxicity_learns_words_it_was_not_told(spark, none):
     assert untaught.score(["you idiot", "good day"]).round().tolist() == [1, 0]
 
 
+def test_copies_and_small_languages_leave_the_band_open(spark):
+    """Made-up prose: 300 copies of one text, and a language of two texts, reject no other."""
+    random = np.random.default_rng(6)
+    words = ["the", "river", "runs", "slowly", "past", "old", "stones", "under", "a", "bridge"]
+    prose = [" ".join(random.choice(words, 80)) for _ in range(62)]
+    rows = [(i, t, "xx" if i > 59 else "en") for i, t in enumerate(prose)] + [(100 + i, prose[0], "en") for i in range(300)]
+    scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("not base_failed").collect()
+    assert {r.doc_id for r in scored if r.lang == "xx" and r.kept} == {60, 61}
+    assert sum(r.kept for r in scored if r.doc_id < 60) > 50
+
+
 def test_voters_do_not_depend_on_partitions(spark):
     """Made-up labelled texts: a word that is in every text is no voter, however the texts are spread."""
     rows = [("the grumblor" if i % 5 == 0 else f"the day{i % 7}", int(i % 5 == 0)) for i in range(100)]
