@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.alignment import align_tokenizers
 from cadence.llm.contamination import contaminated_documents
+from cadence.llm.line_repeats import drop_repeated_lines
 from cadence.llm.near_duplicates import near_duplicates
 from cadence.llm.packing import pack_documents
 from cadence.llm.perplexity import score_documents
@@ -17,6 +19,7 @@ from cadence.llm.rans import read_token_files, write_token_files
 from cadence.llm.shards import shard_documents
 from cadence.llm.repeats import remove_repeats
 from cadence.llm.site_text import extract_text
+from cadence.llm.spelling import group_variants
 from cadence.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cadence.llm.url_rules import host_word_rule, judge_urls, site_rule
 from cadence.llm.workspace import Workspace
@@ -122,3 +125,22 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every long word of the documents and the frequent word that it is a misspelling of.
+
+    One word in 31 of each document loses a letter first, so that many variants have a known origin.
+    """
+    return group_variants(table(spark, tables_dir, "documents"), min_count=2, times=10, damage_one_in=31)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return align_tokenizers(table(spark, tables_dir, "documents"))
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without long lines that five documents or more share."""
+    left = drop_repeated_lines(table(spark, tables_dir, "documents"), min_chars=40, min_docs=5)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
