@@ -181,5 +181,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
                 columns[2] = columns[2].cast(pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_lines", "n_dropped", "kept"])
 
-    joined = texts.join(lost, F.col("doc_id").eqNullSafe(F.col("_of")), "left").select("doc_id", "text", "lost")
+    # The same plan at every size: texts move once and are not sorted.
+    joined = texts.join(lost.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_of")), "left").select("doc_id", "text", "lost")
     return space.finish(joined.mapInArrow(cut, "doc_id long, n_lines long, n_dropped long, kept string"))
