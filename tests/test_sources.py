@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from cadence.sources.raw import ingest_csv, read_raw_extracts
+from cadence.sources.raw import csv_headers, read_csv_records, read_raw_extracts
 from cadence.sources.tables import RAW_TRACKS_SCHEMA, conform
 
 HEADER = (
@@ -17,6 +17,44 @@ HEADER = (
 )
 
 
+NOW = dt.datetime(2027, 1, 7)
+
+
+def records(spark, *files: str):
+    """What is read of made-up CSV files with these contents."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for i, text in enumerate(files):
+        with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    return read_csv_records(spark, folder, csv_headers(spark, folder), NOW).collect()
+
+
+def test_no_csv_record_is_lost_or_doubled(spark):
+    # Made-up extracts: unknown columns, a title like a column's name, a header alone, repeats and damaged records.
+    got = records(
+        spark,
+        "isrc,track_name,energy,track_id\nX1,One,0.5,a\nX2,energy,,\n,energy,,\n",
+        "\"track_id\",\"energy\"\r\nb,1\r\nb,1\r\n",
+        "track_name,track_id\n",
+        'track_id,track_name,energy\nc,"a, ""b""\nc",1,x\nd\ne,"x,y",loud\nf,n/a,-1.#IND\n',
+    )
+    assert sorted([(r.track_id, r.track_name, r.energy, r.rejected_cells, r.damage) for r in got], key=str) == sorted([
+        ("a", "One", 0.5, 0, None), (None, "energy", None, 0, None), (None, "energy", None, 0, None),
+        ("b", None, 1.0, 0, None), ("b", None, 1.0, 0, None),
+        ("c", 'a, "b"\nc', 1.0, 0, "CELL_COUNT"), ("d", None, None, 0, "CELL_COUNT"),
+        ("e", "x,y", None, 1, "UNREADABLE_CELL"), ("f", None, None, 0, None),
+    ], key=str)
+    texts = {r.track_id: r.record for r in got if r.damage}
+    assert texts["d"] == "d" and texts["c"] == 'c,"a, ""b""\nc",1,x' and "loud" in texts["e"]
+
+
+def test_csv_files_need_a_header_and_must_exist(spark):
+    with pytest.raises(Exception, match="no declared column in the header"):
+        records(spark, "a1,Title,Artist\na2,Title,Artist\n")
+    with pytest.raises(FileNotFoundError):
+        records(spark)
+
+
 def test_csv_extracts_read_every_file_with_null_tokens_and_quotes(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     # Made-up extract rows: a doubled quote, an embedded newline and NULL spellings.
@@ -28,7 +66,7 @@ def test_csv_extracts_read_every_file_with_null_tokens_and_quotes(spark):
         with open(os.path.join(folder, f"tracks_{i}.csv"), "w", encoding="utf-8") as fh:
             fh.write(HEADER + "\n" + row + "\n")
     now = dt.datetime(2027, 1, 7)
-    out = {r.track_id: r for r in ingest_csv(spark, folder, now).collect()}
+    out = {r.track_id: r for r in read_csv_records(spark, folder, csv_headers(spark, folder), now).collect()}
     assert set(out) == {"a1", "a2"}
     assert out["a1"].track_name == 'Say "Hi"' and out["a1"].tempo == 120.5 and out["a1"].stream_count == 1000
     a2 = out["a2"]
@@ -46,7 +84,7 @@ def test_csv_columns_are_matched_by_each_files_header(spark):
         lines = [",".join(line.split(",")[::order]) for line in (HEADER, row.format(i, energy))]
         with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8") as fh:
             fh.write("\n".join(lines) + "\n")
-    out = ingest_csv(spark, folder, dt.datetime(2027, 1, 7), count_rejected=True).collect()
+    out = read_csv_records(spark, folder, csv_headers(spark, folder), NOW).collect()
     got = sorted((r.track_id, r.track_name, r.artist_name, r.energy, r.stream_count, r.rejected_cells) for r in out)
     assert got == [("a0", "Title", "Artist", 0.5, 1000, 0), ("a1", "Title", "Artist", None, 1000, 1)]
 
