@@ -105,6 +105,25 @@ def _with_fk_flags(fact: DataFrame, genres: DataFrame, countries: DataFrame) ->
     )
 
 
+#: Scorecard metrics that test each row by itself.
+ROW_CONDITIONS = {
+    "track_name_completeness": lambda: F.col("track_name").isNotNull(),
+    "genre_completeness": lambda: F.col("genre").isNotNull(),
+    "country_completeness": lambda: F.col("country").isNotNull(),
+    "popularity_in_range": lambda: _in("popularity_score", 0, 100),
+    "audio_features_valid": lambda: _in("danceability", 0, 1) & _in("energy", 0, 1) & _in("valence", 0, 1),
+    "tempo_reasonable": lambda: _in("tempo_bpm", 40, 250),
+    "popularity_tier_valid": lambda: F.col("popularity_tier").isin(tiers.POPULARITY_LABELS),
+    "streaming_counts_positive": lambda: F.col("streaming_counts") >= 0,
+    "release_year_valid": lambda: _in("release_year", 2015, 2025),
+}
+
+
+def scorecard_counts() -> list[Column]:
+    """Rows that pass each of ``ROW_CONDITIONS``, and those with a release year (``_years``)."""
+    return [*[F.count_if(test()).alias(name) for name, test in ROW_CONDITIONS.items()], F.count("release_year").alias("_years")]
+
+
 def quality_scorecard(
     fact: DataFrame,
     genres: DataFrame,
@@ -119,26 +138,20 @@ def quality_scorecard(
     published value is rounded to 4 places and the verdict uses the exact
     value. On an empty fact every value and verdict is NULL.
     """
-    flagged = _with_fk_flags(fact, genres, countries)
-    stats = flagged.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("track_name").alias("track_name_completeness"),
-        F.count("genre").alias("genre_completeness"),
-        F.count("country").alias("country_completeness"),
-        F.count_if(_in("popularity_score", 0, 100)).alias("popularity_in_range"),
-        F.count_if(_in("danceability", 0, 1) & _in("energy", 0, 1) & _in("valence", 0, 1)).alias(
-            "audio_features_valid"
-        ),
-        F.count_if(_in("tempo_bpm", 40, 250)).alias("tempo_reasonable"),
-        F.count_if(F.col("genre_sk").isNull() | F.col("_g_hit").isNotNull()).alias("genre_fk_valid"),
-        F.count_if(F.col("country_sk").isNull() | F.col("_c_hit").isNotNull()).alias("country_fk_valid"),
-        F.max("_processed_at").alias("_latest"),
-        F.count_if(F.col("popularity_tier").isin(tiers.POPULARITY_LABELS)).alias("popularity_tier_valid"),
-        F.count_if(F.col("streaming_counts") >= 0).alias("streaming_counts_positive"),
-        F.count_if(_in("release_year", 2015, 2025)).alias("release_year_valid"),
-        F.count("release_year").alias("_years"),
-        F.count_distinct("track_id").alias("track_id_unique"),
+    tested = fact.groupBy("genre_sk", "country_sk").agg(
+        F.count(F.lit(1)).alias("n"), F.max("_processed_at").alias("_latest"), *scorecard_counts()
+    )
+    # Keys are looked up once for each pair, however many rows have it.
+    flagged = _with_fk_flags(tested, genres, countries)
+    known = lambda key, hit: F.sum(F.when(F.col(key).isNull() | F.col(hit).isNotNull(), F.col("n")).otherwise(0))
+    sums = flagged.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["n", "_years", *ROW_CONDITIONS]],
+        known("genre_sk", "_g_hit").alias("genre_fk_valid"),
+        known("country_sk", "_c_hit").alias("country_fk_valid"),
+        F.max("_latest").alias("_latest"),
     )
+    unique = fact.agg(F.count_distinct("track_id").alias("track_id_unique"))
+    stats = sums.join(F.broadcast(unique))  # one row each
     n = F.col("n")
     rows = []
     for dim, name, threshold, lower in SCORECARD_METRICS:
