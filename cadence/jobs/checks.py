@@ -162,8 +162,8 @@ def country_referential_integrity(spark: SparkSession, tables_dir: str) -> DataF
 
 def orphan_genre_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose genre key is missing from the genre dimension."""
-    wh = warehouse(spark, tables_dir, share=True)
-    return quality.orphan_genre_facts(wh.fct_tracks, wh.dim_genres)
+    wh = warehouse(spark, tables_dir).share_tracks()
+    return quality.orphan_genre_facts(wh.plain_fact, wh.dim_genres)
 
 
 def raw_check_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,12 +20,10 @@ def tables(spark: SparkSession, tables_dir: str) -> TableSet:
     return TableSet(spark, tables_dir)
 
 
-def warehouse(spark: SparkSession, tables_dir: str, share: bool = False) -> TrackWarehouse:
-    """The warehouse over ``tables_dir``; ``share`` checkpoints the enriched model
-    for jobs that read it through several marts."""
+def warehouse(spark: SparkSession, tables_dir: str) -> TrackWarehouse:
+    """The warehouse over ``tables_dir``."""
     t = tables(spark, tables_dir)
-    wh = TrackWarehouse(t.tracks_raw, t.country_seed, context(spark))
-    return wh.share_enriched() if share else wh
+    return TrackWarehouse(t.tracks_raw, t.country_seed, context(spark))
 
 
 def dataset_tag(tables_dir: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions import utc_date
 from cadence.jobs.common import context, tables, warehouse
 from cadence.operators.ranking import approx_percent_rank
 from cadence.plans import intermediate, marts, staging
@@ -111,7 +112,7 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fct_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track fact with dimension keys (published columns)."""
-    fact = warehouse(spark, tables_dir).fct_tracks
+    fact = warehouse(spark, tables_dir).plain_fact
     return fact.select(*marts.FACT_COLUMNS, "updated_at")
 
 
@@ -135,7 +136,7 @@ def compare_daily_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduplicated tracks as they are, so no ranks or tiers are computed.
     """
     t = tables(spark, tables_dir)
-    raw, day = t.tracks_raw, F.to_date("_loaded_at")
+    raw, day = t.tracks_raw, utc_date("_loaded_at")
     latest = raw.agg(F.max(day)).first()[0]
     earlier = raw.where(F.col("_loaded_at").isNull() | (day < F.lit(latest)))
     before, after = (TrackWarehouse(rows, t.country_seed, context(spark)).deduplicated for rows in (earlier, raw))

@@ -13,25 +13,25 @@ from cadence.sources.sinks import append_run
 
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirteen-metric scorecard of the track fact over six quality dimensions."""
-    wh = warehouse(spark, tables_dir, share=True)
+    wh = warehouse(spark, tables_dir).share_tracks()
     ctx = context(spark)
-    return quality.quality_scorecard(wh.fct_tracks, wh.dim_genres, wh.dim_countries, ctx.now, ctx.run_id)
+    return quality.quality_scorecard(wh.plain_fact, wh.dim_genres, wh.dim_countries, ctx.now, ctx.run_id)
 
 
 def monitor_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten monitor metrics of the track fact with thresholds and verdicts."""
-    return quality.monitor_metrics(warehouse(spark, tables_dir).fct_tracks)
+    return quality.monitor_metrics(warehouse(spark, tables_dir).plain_fact)
 
 
 def sla_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest processing time of the fact, hours since it, and the 24-hour SLA verdict."""
-    return quality.sla_status(warehouse(spark, tables_dir).fct_tracks, context(spark).now)
+    return quality.sla_status(warehouse(spark, tables_dir).plain_fact, context(spark).now)
 
 
 def evaluate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts from failing checks, an SLA miss and out-of-line monitor ratios."""
     summary = stored_failure_summary(spark, tables_dir)
-    fact = warehouse(spark, tables_dir, share=True).fct_tracks
+    fact = warehouse(spark, tables_dir).share_tracks().plain_fact
     return quality.evaluate_alerts(
         summary, quality.sla_status(fact, context(spark).now), quality.monitor_metrics(fact)
     )

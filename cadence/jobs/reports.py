@@ -4,42 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.jobs.common import context, warehouse
-from cadence.plans import quality, reports
-
-
-def _scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = warehouse(spark, tables_dir, share=True)
-    ctx = context(spark)
-    return quality.quality_scorecard(wh.fct_tracks, wh.dim_genres, wh.dim_countries, ctx.now, ctx.run_id)
+from cadence.jobs.common import warehouse
+from cadence.jobs.monitoring import quality_scorecard
+from cadence.plans import reports
 
 
 def dimension_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean scorecard value per quality dimension with a traffic-light band."""
-    return reports.dimension_status(_scorecard(spark, tables_dir))
+    return reports.dimension_status(quality_scorecard(spark, tables_dir))
 
 
 def dimension_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score, tests passed and tests total per quality dimension."""
-    return reports.dimension_scores(_scorecard(spark, tables_dir))
+    return reports.dimension_scores(quality_scorecard(spark, tables_dir))
 
 
 def metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scorecard metrics with PASS or FAIL, failures first."""
-    return reports.metric_report(_scorecard(spark, tables_dir))
+    return reports.metric_report(quality_scorecard(spark, tables_dir))
 
 
 def pass_fail_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passing, failing and total scorecard metrics."""
-    return reports.pass_fail_totals(_scorecard(spark, tables_dir))
+    return reports.pass_fail_totals(quality_scorecard(spark, tables_dir))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each mart, largest first."""
-    wh = warehouse(spark, tables_dir, share=True)
+    wh = warehouse(spark, tables_dir).share_tracks()
     return reports.table_row_counts(
         {
-            "fct_tracks": wh.fct_tracks,
+            "fct_tracks": wh.plain_fact,
             "dim_artists": wh.dim_artists,
             "dim_genres": wh.dim_genres,
             "dim_countries": wh.dim_countries,
@@ -55,12 +50,12 @@ def top_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most streamed tracks."""
-    return reports.top_tracks(warehouse(spark, tables_dir).fct_tracks)
+    return reports.top_tracks(warehouse(spark, tables_dir).plain_fact)
 
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks and share per popularity tier."""
-    return reports.tier_distribution(warehouse(spark, tables_dir).fct_tracks)
+    return reports.tier_distribution(warehouse(spark, tables_dir).plain_fact)
 
 
 def top_genres_by_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,9 +85,9 @@ def streams_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audio_feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise Pearson correlation of audio features, popularity and streams."""
-    return reports.audio_feature_correlation(warehouse(spark, tables_dir).fct_tracks)
+    return reports.audio_feature_correlation(warehouse(spark, tables_dir).plain_fact)
 
 
 def genre_audio_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten genres with the highest mean danceability."""
-    return reports.genre_audio_profile(warehouse(spark, tables_dir).fct_tracks)
+    return reports.genre_audio_profile(warehouse(spark, tables_dir).plain_fact)

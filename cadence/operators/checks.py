@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import col_of, hours_between, timestamp_lit
-from cadence.operators.ranking import exact_quantiles
+from cadence.operators.ranking import exact_quantiles_of
 
 
 def outside(c: Column, lo: float | None, hi: float | None) -> Column:
@@ -313,8 +313,7 @@ def distribution_statistics(
     """Aggregate checks: (name, kind, column, lo, hi, quantile) with kind ``mean`` or ``quantile``.
 
     Means come from one fused aggregate. Quantiles are exact and
-    interpolated, computed by the bucketed rank operator so no task holds
-    all values.
+    interpolated, all from two scans.
     """
     spark = df.sparkSession
     parts = []
@@ -333,16 +332,17 @@ def distribution_statistics(
             ]
         )
         parts.append(row.select(F.inline(rows)))
-    for n, kind, c, lo, hi, q in checks:
-        if kind != "quantile":
-            continue
-        qv = exact_quantiles(df, c, [q]).select(
-            F.lit(n).alias("check_name"),
-            "value",
-            F.lit(float(lo)).alias("min_bound"),
-            F.lit(float(hi)).alias("max_bound"),
+    quantiles = [(n, c, lo, hi, q) for n, kind, c, lo, hi, q in checks if kind == "quantile"]
+    if quantiles:
+        asked = spark.createDataFrame(
+            [(c, float(q), n, float(lo), float(hi)) for n, c, lo, hi, q in quantiles],
+            "column_name string, quantile double, check_name string, min_bound double, max_bound double",
         )
-        parts.append(qv)
+        wanted: dict[str, list[float]] = {}
+        for _, c, _, _, q in quantiles:
+            wanted.setdefault(c, []).append(q)
+        found = exact_quantiles_of(df, wanted).join(F.broadcast(asked), ["column_name", "quantile"])
+        parts.append(found.select("check_name", "value", "min_bound", "max_bound"))
     out = _union(parts)
     v = F.col("value")
     return out.select(

@@ -1,32 +1,26 @@
 """Exact and approximate ranks and quantiles that never sort a table in one task.
 
-A window with no partition (or a partition holding a third of the rows) sorts
-everything in a single task. Instead:
-
-1. Count rows per distinct (group, value). A hot value becomes one row, and
-   the count is pre-aggregated map-side.
-2. Range-partition the distinct values into buckets by (group, value), so
-   equal values stay together and every bucket is about the same size.
-3. Inside each bucket take running counts; across buckets add the counts of
-   earlier buckets of the same group. The per-bucket totals table holds at
-   most ``buckets + groups`` rows.
-
-The result holds, per distinct (group, value), the number of rows strictly
-before it in (group) order and the group size, from which percent ranks and
-interpolated quantiles follow exactly.
+A window with no partition sorts everything in a single task. Instead:
+
+* Ranks: rows are counted per distinct value. A quantile sketch of these values gives the
+  limits of about equal buckets, so a value alone decides its bucket. Running counts are
+  taken inside each bucket and start at the exact count of the buckets before it.
+* Quantiles: a sketch brackets each quantile, and a second scan counts what lies between
+  the brackets. Only values inside them are moved and sorted, about one in ten thousand.
+
+Everything is one lazy plan. Limits and what is counted with them travel in the same row,
+so results do not depend on Spark computing a shared part only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from cadence.sources.storage import ensure_checkpoint_dir
-
 RANK_COLUMNS = ("_cnt", "_before", "_group_n")
 
 
@@ -48,7 +42,7 @@ def value_ranks(
     """
     groups = list(groups)
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    return value_ranks_from_counts(counts, value, groups, buckets or _default_buckets(df))
+    return value_ranks_from_counts(counts, value, groups, buckets)
 
 
 def value_ranks_from_counts(
@@ -57,46 +51,36 @@ def value_ranks_from_counts(
     groups: Sequence[str] = (),
     buckets: int | None = None,
 ) -> DataFrame:
-    """``value_ranks`` over a table already counted per distinct (groups, value) in ``_cnt``."""
+    """``value_ranks`` over a table already counted per distinct (groups, value) in ``_cnt``.
+
+    Without groups the distinct values are dealt to about ``buckets`` tasks. With groups,
+    one task sorts a group's distinct values, however many rows they stand for.
+    """
     groups = list(groups)
-    n_buckets = buckets or _default_buckets(counts)
-    keys = groups + [value]
-    order = [F.col(k).asc_nulls_last() for k in keys]
-    ranged = counts.repartitionByRange(n_buckets, *order).withColumn(
-        "_bucket", F.spark_partition_id()
-    )
-    # Two branches read the buckets, so they are assigned once and stored.
-    ensure_checkpoint_dir(counts.sparkSession)
-    ranged = ranged.checkpoint()
-    within = Window.partitionBy("_bucket", *groups).orderBy(F.col(value).asc_nulls_last())
-    ranged = ranged.withColumn(
-        "_before_in_bucket",
-        F.coalesce(
-            F.sum("_cnt").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    )
-    totals = ranged.groupBy("_bucket", *groups).agg(F.sum("_cnt").alias("_bucket_n"))
-    across = Window.partitionBy(*groups).orderBy("_bucket") if groups else Window.orderBy("_bucket")
-    whole = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
-    offsets = totals.select(
-        F.col("_bucket").alias("_o_bucket"),
-        *[F.col(g).alias(f"_o_{g}") for g in groups],
-        F.coalesce(
-            F.sum("_bucket_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.sum("_bucket_n").over(whole).alias("_group_n"),
+    out = [*groups, value, "_cnt", "_before", "_group_n"]
+    order = F.col(value).asc_nulls_last()
+    earlier = lambda *keys: F.coalesce(
+        F.sum("_cnt").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    on = [F.col("_bucket") == F.col("_o_bucket")] + [
-        F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups
-    ]
-    joined = ranged.join(offsets, on, "inner")
-    return joined.select(
-        *groups,
-        value,
-        "_cnt",
-        (F.col("_before_in_bucket") + F.col("_offset")).alias("_before"),
-        "_group_n",
+    if groups:
+        return counts.select("*", earlier(*groups).alias("_before"), F.sum("_cnt").over(Window.partitionBy(*groups)).alias("_group_n")).select(*out)
+
+    n = buckets or _default_buckets(counts)
+    sketch = F.percentile_approx(value, [i / n for i in range(1, n)], 20 * n)
+    limits = counts.agg(F.array_distinct(F.coalesce(sketch, F.array())).alias("_limits"))
+    # NULL comes after every value and has a bucket of its own.
+    bucket = lambda tops, of_null: F.when(F.col(value).isNull(), of_null).otherwise(F.size(F.filter(tops, lambda x: x < F.col(value))))
+    sizes = counts.join(F.broadcast(limits)).groupBy(bucket("_limits", F.lit(n))).agg(F.max(value).alias("top"), F.sum("_cnt").alias("n"))
+    # One row: each bucket's largest value and the rows in it.
+    whole = sizes.agg(F.array_sort(F.collect_list(F.struct(F.col("top").isNull().alias("last"), "top", "n"))).alias("_sizes"), F.sum("n").alias("_group_n"))
+    before = F.transform(
+        F.sequence(F.lit(0), F.size("_sizes")),
+        lambda b: F.aggregate(F.slice("_sizes", F.lit(1), b), F.lit(0).cast("long"), lambda n, x: n + x["n"]),
     )
+    dealt = whole.select(F.col("_sizes.top").alias("_tops"), before.alias("_offsets"), "_group_n")
+    ranged = counts.join(F.broadcast(dealt)).withColumn("_bucket", bucket("_tops", F.size(F.array_compact("_tops"))))
+    ranged = ranged.select(value, "_cnt", "_bucket", F.get("_offsets", "_bucket").alias("_offset"), "_group_n")
+    return ranged.withColumn("_before", earlier("_bucket") + F.col("_offset")).select(*out)
 
 
 def percent_rank_2dp(before: Column, group_n: Column) -> Column:
@@ -150,48 +134,64 @@ def exact_percent_rank(
     return joined.drop(*[f"_k_{k}" for k in groups + [value]])
 
 
-def exact_quantiles(
-    df: DataFrame, value: str, quantiles: Sequence[float], buckets: int | None = None
-) -> DataFrame:
-    """One row per requested quantile: interpolated value over non-NULL values.
+#: Ranks between a bracket's ends and its quantile, in shares of 1 / accuracy; a sketch is off by one at most.
+MARGIN = 5
+
+
+def exact_quantiles_of(df: DataFrame, wanted: Mapping[str, Sequence[float]], accuracy: int = 100_000) -> DataFrame:
+    """Exact interpolated quantiles of several numeric columns in two scans.
 
-    With m sorted values v0..v(m-1) and position p = q (m - 1), the result is
-    v[floor p] + (p - floor p) (v[floor p + 1] - v[floor p]). Positions are
-    computed in exact decimals. Columns: ``quantile``, ``value`` (double,
-    NULL when there are no values), ``value_count``.
+    ``wanted`` maps columns to quantiles. One row for each: ``column_name``, ``quantile``,
+    ``value`` (NULL without values) and ``value_count``. With m sorted values v0..v(m-1) and
+    p = q (m - 1), the value is v[floor p] + (p - floor p) (v[floor p + 1] - v[floor p]).
+    Columns with at most ``accuracy`` values are counted whole.
     """
-    spark = df.sparkSession
-    values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ranks = value_ranks(values, "_v", (), buckets)
-    wanted = F.array(*[F.lit(Decimal(str(q))).cast(DecimalType(10, 8)) for q in quantiles])
-    r = ranks.select("*", F.explode(wanted).alias("quantile"))
-    pos = F.col("quantile") * (F.col("_group_n") - F.lit(1)).cast(DecimalType(28, 0))
-    r = r.withColumn("_k", F.floor(pos).cast("long")).withColumn("_frac", pos - F.floor(pos))
-    end = F.col("_before") + F.col("_cnt")
-    holds_k = (F.col("_before") <= F.col("_k")) & (F.col("_k") < end)
-    holds_next = (F.col("_before") <= F.col("_k") + 1) & (F.col("_k") + 1 < end)
-    picked = (
-        r.where(holds_k | holds_next)
-        .groupBy("quantile")
-        .agg(
-            F.max(F.when(holds_k, F.col("_v"))).alias("_lo"),
-            F.max(F.when(holds_next, F.col("_v"))).alias("_hi"),
-            F.max("_frac").alias("_frac"),
-            F.max("_group_n").alias("_m"),
-        )
+    columns = {c: [Decimal(str(q)) for q in sorted(set(qs))] for c, qs in wanted.items()}
+
+    def bracket(c: str, side: int) -> Column:
+        at = [min(1.0, max(0.0, float(q) + side * MARGIN / accuracy)) for q in columns[c]]
+        return F.percentile_approx(F.col(c).cast("double"), at, accuracy)
+
+    ends = df.agg(*[
+        F.struct(F.when(F.count(c) > accuracy, bracket(c, -1)).alias("low"), bracket(c, 1).alias("high")).alias(c) for c in columns
+    ])
+    ends = ends.select(F.struct(*columns).alias("_ends"))
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"), F.col(f"_ends.`{c}`").alias("e")) for c in columns
+    ]))
+    values = df.select(*columns).join(F.broadcast(ends)).select(cells).where("v is not null")
+    v = F.col("v")
+    begun, ended = F.size(F.filter("e.low", lambda x: x <= v)), F.size(F.filter("e.high", lambda x: x < v))
+    # Values between two brackets are one row; its least value tells its place.
+    whole = F.col("e.low").isNull()
+    cut = values.select("column_name", "v", F.when(~whole & (begun <= ended), ended).alias("gap"))
+    counted = cut.groupBy("column_name", "gap", F.when(F.col("gap").isNull(), v).alias("inside")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("first")
     )
-    asked = spark.createDataFrame([(str(Decimal(str(q))),) for q in quantiles], "q string").select(
-        F.col("q").cast(DecimalType(10, 8)).alias("quantile")
+    by_value = Window.partitionBy("column_name").orderBy("first")
+    placed = counted.select(
+        "column_name", "inside", "n", (F.sum("n").over(by_value) - F.col("n")).alias("before"),
+        F.sum("n").over(Window.partitionBy("column_name")).alias("m"),
     )
-    out = asked.join(picked, "quantile", "left")
-    lo_v = F.col("_lo").cast("double")
-    hi_v = F.coalesce(F.col("_hi"), F.col("_lo")).cast("double")
-    interp = lo_v + F.col("_frac").cast("double") * (hi_v - lo_v)
-    return out.select(
-        F.col("quantile").cast("double").alias("quantile"),
-        interp.alias("value"),
-        F.coalesce(F.col("_m"), F.lit(0)).cast("long").alias("value_count"),
+    asked = df.sparkSession.createDataFrame([(c, q) for c, qs in columns.items() for q in qs], "column_name string, quantile decimal(10,8)")
+    position = F.col("quantile") * (F.col("m") - 1).cast(DecimalType(28, 0))
+    found = placed.join(F.broadcast(asked), "column_name").select("*", F.floor(position).cast("long").alias("k"), (position - F.floor(position)).alias("part"))
+    holds = lambda k: (F.col("before") <= k) & (k < F.col("before") + F.col("n"))
+    here, following = holds(F.col("k")), holds(F.col("k") + 1)
+    sure = F.coalesce("inside", F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+    picked = found.where(here | (following & (F.col("part") > 0))).groupBy("column_name", "quantile").agg(
+        F.max(F.when(here, sure)).alias("low"), F.max(F.when(following, sure)).alias("high"), F.max("part").alias("part"), F.max("m").alias("m")
     )
+    low, high = F.col("low"), F.coalesce("high", "low")
+    return asked.join(picked, ["column_name", "quantile"], "left").select(
+        "column_name", F.col("quantile").cast("double").alias("quantile"),
+        (low + F.col("part").cast("double") * (high - low)).alias("value"), F.coalesce("m", F.lit(0)).cast("long").alias("value_count"),
+    )
+
+
+def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float], accuracy: int = 100_000) -> DataFrame:
+    """``exact_quantiles_of`` one column: ``quantile``, ``value`` and ``value_count``."""
+    return exact_quantiles_of(df, {value: quantiles}, accuracy).drop("column_name")
 
 
 def quantile_grid(df: DataFrame, value: str, grid: int = 1000, accuracy: int = 100000) -> tuple[list, int, int]:

@@ -9,8 +9,8 @@ each table a small, fixed number of times:
   one column of a single aggregate over that table;
 * every uniqueness and distinct-count check of a table shares one shuffle:
   rows emit (check, value) pairs that are counted once;
-* quantile checks use the exact bucketed quantile operator, relationship
-  checks an anti join, and singular checks count their own failure rows.
+* all quantile checks of a table share two scans, relationship checks use an
+  anti join, and singular checks count their own failure rows.
 
 ``failing_rows`` keeps the failing rows of the row-level checks of one table
 in one pass, for storage and later drill-down; ``suite_failures`` does so for
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import timestamp_lit
 from cadence.operators.checks import outside, value_text
-from cadence.operators.ranking import exact_quantiles
+from cadence.operators.ranking import exact_quantiles_of
 
 ROW_LEVEL = {"not_null", "not_null_where", "between", "length_between", "accepted_values"}
 CENSUS = {"unique", "unique_combination", "distinct_count_below"}
@@ -179,13 +179,21 @@ def _census_pass(df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
     )
 
 
-def _quantile_pass(df: DataFrame, chk: Check) -> DataFrame:
-    q = 0.5 if chk.check_type == "median_between" else chk.quantile
+def _quantile_pass(df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
+    """All quantile checks of one table in two scans."""
+    tested = [(c, 0.5 if c.check_type == "median_between" else c.quantile) for c in checks if c.check_type in QUANTILE]
+    if not tested:
+        return None
+    wanted: dict[str, list[float]] = {}
+    for chk, q in tested:
+        wanted.setdefault(chk.column, []).append(q)
     v = F.col("value")
-    bad = v.isNull() | outside(v, chk.min_value, chk.max_value)
-    return exact_quantiles(df, chk.column, [q]).select(
-        _failure_row(chk.check_id, F.when(bad, 1).otherwise(0), v).alias("_r")
-    ).select("_r.*")
+    rows = []
+    for chk, q in tested:
+        bad = v.isNull() | outside(v, chk.min_value, chk.max_value)
+        is_it = (F.col("column_name") == chk.column) & (F.col("quantile") == F.lit(float(q)))
+        rows.append(F.when(is_it, _failure_row(chk.check_id, F.when(bad, 1).otherwise(0), v)))
+    return exact_quantiles_of(df, wanted).select(F.inline(F.array_compact(F.array(*rows))))
 
 
 def _orphan_keys(tables: Mapping[str, DataFrame], chk: Check) -> DataFrame:
@@ -237,13 +245,11 @@ def run_checks(
         by_table.setdefault(chk.table, []).append(chk)
     for table, group in by_table.items():
         df = tables[table]
-        for part in (_table_pass(df, group, now), _census_pass(df, group)):
+        for part in (_table_pass(df, group, now), _census_pass(df, group), _quantile_pass(df, group)):
             if part is not None:
                 parts.append(part)
         for chk in group:
-            if chk.check_type in QUANTILE:
-                parts.append(_quantile_pass(df, chk))
-            elif chk.check_type == "relationship":
+            if chk.check_type == "relationship":
                 parts.append(_relationship_pass(tables, chk))
             elif chk.check_type == "row_count_equal":
                 parts.append(_row_count_equal_pass(tables, chk))

@@ -269,15 +269,18 @@ ENRICHED_COLUMNS = STAGED_COLUMNS[:22] + [
 ]
 
 
+def label_tracks(deduplicated: DataFrame) -> DataFrame:
+    """Deduplicated tracks with their six labels: all of enrichment that needs no other row."""
+    return deduplicated.select(*STAGED_COLUMNS, "had_duplicates", *enriched_tier_columns())
+
+
 def enrich_tracks(deduplicated: DataFrame) -> DataFrame:
     """Deduplicated tracks with genre statistics, percent ranks and six labels.
 
     Row count is unchanged: every attached table is keyed by what it is
     joined on and every join is a left join.
     """
-    base = deduplicated.select(*STAGED_COLUMNS, "had_duplicates", *enriched_tier_columns())
-    with_genre = with_genre_context(base)
-    with_streams = with_stream_percentile(with_genre)
+    with_streams = with_stream_percentile(with_genre_context(label_tracks(deduplicated)))
     return with_streams.select(*ENRICHED_COLUMNS)
 
 

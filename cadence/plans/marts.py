@@ -379,7 +379,8 @@ def fct_tracks(enriched: DataFrame, now: datetime) -> DataFrame:
     One projection over the enriched rows, no join: keys are the same
     deterministic hashes the dimensions use (labels skip the empty text, as
     the label dimension does), and the release month resolves against the
-    2015-2025 month spine.
+    2015-2025 month spine. Ranks and genre statistics are passed on if
+    ``enriched`` has them.
     """
     return enriched.select(
         surrogate_key("track_id").alias("track_sk"),
@@ -398,7 +399,7 @@ def fct_tracks(enriched: DataFrame, now: datetime) -> DataFrame:
         "popularity_score",
         "streaming_counts",
         timestamp_lit(now).alias("updated_at"),
-        *FACT_EXTRA_COLUMNS,
+        *[c for c in FACT_EXTRA_COLUMNS if c in enriched.columns],
     )
 
 

@@ -23,6 +23,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Stored copies of these models serve for others, which are parts of them.
+SUPERSETS = {"deduplicated": ["deduplicated_shared"], "enriched": ["rated"], "fct_tracks": ["plain_fact"]}
+
+
 class TrackWarehouse:
     def __init__(self, raw: DataFrame, country_seed: DataFrame, ctx: RunContext):
         self.raw = raw
@@ -52,6 +56,16 @@ class TrackWarehouse:
         """The deduplicated rows written once, for plans that read them more than once."""
         return checkpointed(self.deduplicated)
 
+    @cached_property
+    def rated(self) -> DataFrame:
+        """Labels, genre statistics and ranks within genres: what the dimensions need of enrichment."""
+        return intermediate.with_genre_context(intermediate.label_tracks(self.deduplicated_shared))
+
+    @cached_property
+    def plain_fact(self) -> DataFrame:
+        """The track fact without ranks and genre statistics, straight from the deduplicated rows."""
+        return marts.fct_tracks(intermediate.label_tracks(self.deduplicated), self.ctx.now)
+
     @cached_property
     def credits(self) -> DataFrame:
         return intermediate.artist_credits(self.deduplicated)
@@ -66,15 +80,15 @@ class TrackWarehouse:
 
     @cached_property
     def dim_genres(self) -> DataFrame:
-        return marts.dim_genres(self.enriched)
+        return marts.dim_genres(self.rated)
 
     @cached_property
     def dim_countries(self) -> DataFrame:
-        return marts.dim_countries(self.enriched, self.country_seed)
+        return marts.dim_countries(intermediate.label_tracks(self.deduplicated), self.country_seed)
 
     @cached_property
     def dim_labels(self) -> DataFrame:
-        return marts.dim_labels(self.enriched)
+        return marts.dim_labels(self.rated)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -86,21 +100,16 @@ class TrackWarehouse:
 
     @cached_property
     def fct_streaming_metrics(self) -> DataFrame:
-        return marts.fct_streaming_metrics(self.fct_tracks)
-
-    def share_enriched(self) -> "TrackWarehouse":
-        """Checkpoint the enriched model when several marts of one action read it.
+        return marts.fct_streaming_metrics(marts.fct_tracks(self.rated, self.ctx.now))
 
-        The checkpoint is written to the session's shared checkpoint folder,
-        which cuts the lineage: the marts read the stored rows instead of
-        re-running deduplication and the rank jobs once each.
-        """
-        self.__dict__["enriched"] = checkpointed(self.enriched)
+    def share_tracks(self) -> "TrackWarehouse":
+        """Store the deduplicated rows once, for jobs that read them through several models."""
+        self.replace(deduplicated=self.deduplicated_shared)
         return self
 
     def replace(self, **models: DataFrame) -> None:
         """Swap built models for stored copies (for example after writing them once)."""
         for name, df in models.items():
             self.__dict__[name] = df
-            if name == "deduplicated":
-                self.__dict__["deduplicated_shared"] = df
+            for other in SUPERSETS.get(name, ()):
+                self.__dict__[other] = df

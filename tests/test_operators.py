@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadence.operators import checks as ck
-from cadence.operators.ranking import approx_percent_rank, exact_percent_rank, exact_quantiles, value_ranks
+from cadence.operators.ranking import approx_percent_rank, exact_percent_rank, exact_quantiles, exact_quantiles_of, value_ranks
 from cadence.operators.suite import Check, failing_rows, run_checks
 from cadence.plans import history, quality
 from cadence.sources.sinks import append_run, store_failures
@@ -54,12 +54,26 @@ def test_exact_percent_rank_equals_native_and_ignores_partitioning(spark):
 def test_exact_quantiles_match_interpolation(spark):
     df = _values(spark)
     vals = np.array([r.v for r in df.collect() if r.v is not None], dtype=float)
-    got = {r.quantile: r for r in exact_quantiles(df, "v", [0.5, 0.99, 0.0, 1.0], buckets=4).collect()}
+    got = {r.quantile: r for r in exact_quantiles(df, "v", [0.5, 0.99, 0.0, 1.0]).collect()}
     for q in (0.5, 0.99, 0.0, 1.0):
         assert got[q].value_count == len(vals)
         assert abs(got[q].value - float(np.quantile(vals, q))) <= 1e-6 * max(1.0, abs(got[q].value))
 
 
+def test_quantiles_of_large_columns_come_from_their_brackets(spark):
+    random = np.random.default_rng(2)
+    rows = [(float(a), int(b), None if i % 3 else 0.5) for i, (a, b) in enumerate(zip(random.lognormal(3, 2, 20_000), random.integers(0, 4, 20_000)))]
+    df = spark.createDataFrame(rows, "wide double, tied int, half double").repartition(6)
+    quantiles = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+    found = exact_quantiles_of(df, {c: quantiles for c in df.columns}, accuracy=1000)
+    got = {(r.column_name, r.quantile): (r.value, r.value_count) for r in found.collect()}
+    assert len(got) == 21
+    for i, name in enumerate(df.columns):
+        values = np.array([r[i] for r in rows if r[i] is not None], float)
+        for q in quantiles:
+            assert got[name, q] == (pytest.approx(np.quantile(values, q), rel=1e-12), len(values))
+
+
 def test_exact_quantiles_of_no_values_is_null(spark):
     df = spark.createDataFrame([(None,)], "v double")
     row = exact_quantiles(df, "v", [0.5]).first()
@@ -214,7 +228,7 @@ def test_history_keeps_every_row_and_repeats_no_id(spark):
 
 
 def test_ranks_do_not_depend_on_exchange_reuse(spark):
-    df = spark.range(60_000).select(F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("v"))
+    df = spark.range(400_000).select(F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("v"))
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
         ranks = value_ranks(df, "v", buckets=16)
