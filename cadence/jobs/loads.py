@@ -1,14 +1,14 @@
-"""Loading and publishing jobs: raw extracts, seeds and the published warehouse."""
+"""Loading jobs: raw extracts, seeds and the history of tracks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.jobs.common import context, output_path, tables, warehouse
-from cadence.plans import history, quality
+from cadence.jobs.common import context, output_path, tables
+from cadence.plans import history
 from cadence.sources.raw import csv_headers, read_csv_records, read_raw_extracts
-from cadence.sources.sinks import publish_table, publish_tables, read_partitioned, write_run_partition
+from cadence.sources.sinks import publish_table, read_partitioned, write_run_partition
 
 
 def load_raw_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,39 +70,3 @@ def load_genre_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the valid-genres lookup with text columns kept exactly."""
     seed = tables(spark, tables_dir).genre_seed
     return publish_table(seed, output_path(spark, tables_dir, "warehouse", "valid_genres"), "valid_genres")
-
-
-PUBLISHED = [
-    "raw_tracks", "dim_artists", "dim_genres", "dim_countries", "dim_labels", "dim_date",
-    "fct_tracks", "fct_streaming_metrics", "dq_metrics_summary",
-]
-
-
-def publish_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the raw table and every mart in shared storage; report written row counts.
-
-    Each table is also registered under its name for SQL. The enriched
-    model feeds four marts, so it is written once first and the marts read
-    the stored copy instead of recomputing it.
-    """
-    ctx = context(spark)
-    wh = warehouse(spark, tables_dir)
-    enriched = publish_table(wh.enriched, output_path(spark, tables_dir, "build", "enriched"))
-    wh.replace(enriched=enriched)
-    fact = publish_table(wh.fct_tracks, output_path(spark, tables_dir, "build", "fct_tracks"))
-    wh.replace(fct_tracks=fact)
-    models = {
-        "raw_tracks": read_raw_extracts(spark, tables(spark, tables_dir).path("tracks_raw")),
-        "dim_artists": wh.dim_artists,
-        "dim_genres": wh.dim_genres,
-        "dim_countries": wh.dim_countries,
-        "dim_labels": wh.dim_labels,
-        "dim_date": wh.dim_date,
-        "fct_tracks": fact,
-        "fct_streaming_metrics": wh.fct_streaming_metrics,
-        "dq_metrics_summary": quality.quality_scorecard(
-            fact, wh.dim_genres, wh.dim_countries, ctx.now, ctx.run_id
-        ),
-    }
-    root = output_path(spark, tables_dir, "warehouse", "").rstrip("/")
-    return publish_tables({name: models[name] for name in PUBLISHED}, root)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions import utc_date
 from cadence.jobs.common import context, tables, warehouse
 from cadence.operators.ranking import approx_percent_rank
 from cadence.plans import intermediate, marts, staging
-from cadence.plans.comparison import compare_builds
+from cadence.plans.comparison import compare_builds, without_latest_day
 from cadence.plans.warehouse import TrackWarehouse
 
 
@@ -136,8 +135,7 @@ def compare_daily_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduplicated tracks as they are, so no ranks or tiers are computed.
     """
     t = tables(spark, tables_dir)
-    raw, day = t.tracks_raw, utc_date("_loaded_at")
-    latest = raw.agg(F.max(day)).first()[0]
-    earlier = raw.where(F.col("_loaded_at").isNull() | (day < F.lit(latest)))
-    before, after = (TrackWarehouse(rows, t.country_seed, context(spark)).deduplicated for rows in (earlier, raw))
+    before, after = (
+        TrackWarehouse(rows, t.country_seed, context(spark)).deduplicated for rows in (without_latest_day(t.tracks_raw), t.tracks_raw)
+    )
     return compare_builds(before, after, "track_id", COMPARED)

@@ -12,9 +12,10 @@ from cadence.config import RunContext
 from cadence.jobs import scheduled
 from cadence.operators.suite import Check, run_checks, suite_failures
 from cadence.plans import history
-from cadence.plans.comparison import compare_builds
+from cadence.plans.comparison import compare_builds, compare_checks, without_latest_day
 from cadence.plans.warehouse import TrackWarehouse
-from cadence.sources.sinks import publish_table, read_partitioned, write_run_partition
+from cadence.sources.releases import Release, current_tables, row_counts
+from cadence.sources.sinks import read_partitioned, write_run_partition
 from cadence.sources.storage import table_path
 from tests.rows import raw_rows
 
@@ -107,7 +108,7 @@ def test_a_failed_gate_keeps_the_earlier_scorecard(spark, folder):
     def run(run_id, day, *energies):
         raw = raw_rows(spark, *[{"track_name": f"t{i}", "energy": e} for i, e in enumerate(energies)])
         card = scheduled.refresh_scorecard(TrackWarehouse(raw, seed, RunContext(DAY[day], run_id)), catalog, folder)
-        return {r.run_id for r in card.collect()}, spark.read.parquet(f"{folder}/fct_tracks").count()
+        return {r.run_id for r in card.collect()}, current_tables(spark, folder)["fct_tracks"].count()
 
     assert run("bad-first", 0, 2.0) == (set(), 1)
     assert run("good", 1, 0.5, 0.6) == ({"good"}, 2)
@@ -118,8 +119,48 @@ def test_a_failed_gate_keeps_the_earlier_scorecard(spark, folder):
 def test_monitor_reads_the_published_fact_and_sees_its_age(spark, data_root, folder):
     sf = f"{data_root}/sf0.001"
     fact = TrackWarehouse(raw_rows(spark, {}), spark.read.parquet(f"{sf}/country_seed.parquet"), RunContext(dt.datetime(2027, 1, 5, 18), "old")).fct_tracks
-    publish_table(fact, f"{folder}/fct_tracks")
+    release = Release(spark, folder)
+    release.write(fact, "fct_tracks")
+    release.publish()
     for _ in range(2):
         alerts = {r.subject: r for r in scheduled.quality_monitor_run(spark, sf, folder).collect()}
         assert alerts["sla"].value == 30 and alerts["sla"].samples is None
         assert any(r.alert_type == "CHECK" and r.samples for r in alerts.values())
+
+
+def test_readers_see_one_release_at_any_time(spark, folder):
+    def release(n, *names, stop=False, held_back=frozenset()):
+        new = Release(spark, folder)
+        for name in names:
+            new.write(spark.range(n), name)
+            assert set(seen().values()) <= {n - 1}, "nothing changes before the release is published"
+        if not stop:
+            new.publish(set(held_back))
+
+    def seen():
+        return {name: df.count() for name, df in current_tables(spark, folder).items()}
+
+    assert seen() == {}
+    release(1, "a", "b")
+    reader = current_tables(spark, folder)
+    release(2, "a", stop=True)
+    assert seen() == {"a": 1, "b": 1}
+    release(2, "a", "b")
+    assert seen() == {"a": 2, "b": 2} and {n: d.count() for n, d in reader.items()} == {"a": 1, "b": 1}
+    release(3, "a", "b", "c", held_back={"b"})
+    assert seen() == {"a": 3, "b": 2, "c": 3}
+    assert {tuple(r) for r in row_counts(current_tables(spark, folder)).collect()} == {("a", 3), ("b", 2), ("c", 3)}
+
+
+def test_checks_of_two_runs_are_compared(spark):
+    schema = "check_id string, severity string, failures long"
+    before = spark.createDataFrame([("a", "warn", 0), ("b", "error", 2), ("c", "warn", 2), ("d", "warn", 2), ("e", "warn", 0)], schema)
+    after = spark.createDataFrame([("a", "warn", 1), ("b", "error", 0), ("c", "warn", 3), ("d", "warn", 1), ("e", "warn", 0)], schema)
+    got = {r.check_id: (r.failures_before, r.failures_after, r.change) for r in compare_checks(before, after).collect()}
+    assert got == {"a": (0, 1, "broken"), "b": (2, 0, "fixed"), "c": (2, 3, "worse"), "d": (2, 1, "better"), "e": (0, 0, "same")}
+
+
+def test_only_the_latest_day_is_left_out(spark):
+    rows = [DAY[0], DAY[1], DAY[1].replace(hour=0), None, DAY[1].replace(hour=23, minute=59)]
+    left = without_latest_day(raw_rows(spark, *[{"_loaded_at": at} for at in rows]))
+    assert sorted([r._loaded_at for r in left.collect()], key=str) == sorted([DAY[0], None], key=str)
