@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.jobs.common import context, tables, warehouse
 from cadence.operators.ranking import approx_percent_rank
-from cadence.plans import intermediate, marts, staging
+from cadence.plans import intermediate, marts, matching, staging
 from cadence.plans.comparison import compare_builds, without_latest_day
 from cadence.plans.warehouse import TrackWarehouse
 
@@ -120,7 +120,14 @@ def fct_streaming_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).fct_streaming_metrics
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
+def track_artist_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks linked to their credited artists, with each artist's share of the streams."""
+    return matching.track_artist_bridge(warehouse(spark, tables_dir).deduplicated)
+
+
+def missed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks that only white space, Unicode form or case kept apart, with the one to keep."""
+    return matching.missed_duplicates(warehouse(spark, tables_dir).deduplicated_shared)
 
 
 COMPARED = [

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.jobs.common import tables, warehouse
-from cadence.plans import profiling
+from cadence.operators.ranking import exact_quantiles_of
+from cadence.plans import matching, profiling
 
 
 def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,3 +33,20 @@ def approx_stream_quantile_check(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_count_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated tracks with outlying stream counts for their genre and year."""
     return profiling.stream_count_outliers(warehouse(spark, tables_dir).deduplicated)
+
+
+#: Raw number columns whose bounds are set from the data.
+MEASURES = ["energy", "danceability", "instrumentalness", "tempo", "loudness", "duration_ms", "popularity", "stream_count"]
+
+
+def measure_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quantiles of every raw measure, to set the bounds of range and distribution checks."""
+    quantiles = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+    found = exact_quantiles_of(tables(spark, tables_dir).tracks_raw, {c: quantiles for c in MEASURES})
+    return found.select("column_name", "quantile", F.col("value_count").alias("non_null_rows"), "value")
+
+
+def resolve_lookup_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw country and genre value, its rows, and the lookup entry that it stands for."""
+    t = tables(spark, tables_dir)
+    return matching.resolve_lookup_values(t.tracks_raw, t.country_seed, t.genre_seed)

@@ -83,6 +83,11 @@ def streams_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.streams_by_year(warehouse(spark, tables_dir).fct_streaming_metrics)
 
 
+def streaming_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks, artists and streams by genre, country and year with all subtotals."""
+    return reports.streaming_cube(warehouse(spark, tables_dir).plain_fact)
+
+
 def audio_feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise Pearson correlation of audio features, popularity and streams."""
     return reports.audio_feature_correlation(warehouse(spark, tables_dir).plain_fact)

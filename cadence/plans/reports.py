@@ -158,6 +158,26 @@ def streams_by_year(metrics: DataFrame, first: int = 2015, last: int = 2025) ->
     )
 
 
+def streaming_cube(fact: DataFrame) -> DataFrame:
+    """Tracks, artists and streams for every combination of genre, country and year, with all subtotals.
+
+    NULL stands for all values. Rows are first counted per combination and artist, so the
+    eight levels are built from these counts instead of the fact.
+    """
+    levels = ["genre", "country", "release_year"]
+    present = fact.where(" and ".join(f"{c} is not null" for c in levels))
+    counted = present.groupBy(*levels, "artists").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("streaming_counts").alias("streams"),
+        F.sum("popularity_score").alias("points"), F.count("popularity_score").alias("rated"),
+    )
+    cube = counted.cube(*levels).agg(
+        F.sum("n").alias("track_count"), F.count_distinct("artists").alias("artist_count"), F.sum("streams").alias("total_streams"),
+        F.try_divide(F.sum("points"), F.sum("rated")).alias("avg_popularity"),
+    )
+    # Without any row there is no total either.
+    return cube.where("track_count > 0")
+
+
 def audio_feature_correlation(fact: DataFrame, features: list[str] = CORRELATION_FEATURES) -> DataFrame:
     """Pairwise sample Pearson correlation over fact rows with danceability, all rows used.
 
