@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadence.config import QualityThresholds
-from cadence.functions import hours_between, timestamp_lit
+from cadence.functions import timestamp_lit
 from cadence.plans.history import metric_history_dedup
 from cadence.sources.sinks import table_exists
 from cadence.sources.tables import SCHEMAS
@@ -92,7 +92,8 @@ def freshness_breaches(loads: DataFrame, now: datetime, sla_hours: int = 24) ->
     stale = times.select(
         "last_load", (F.col("last_load") + F.lit(timedelta(hours=sla_hours))).alias("stale_from"), following.alias("restored_at")
     )
-    return stale.where(ended > F.col("stale_from")).select("*", hours_between(ended, F.col("stale_from")).cast("double").alias("hours_stale"))
+    hours = (F.unix_micros(ended) - F.unix_micros("stale_from")) / F.lit(3.6e9)
+    return stale.where(ended > F.col("stale_from")).select("*", hours.alias("hours_stale"))
 
 
 def read_freshness_breaches(spark: SparkSession, root: str, now: datetime) -> DataFrame:
