@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 
-from cadence.jobs import checks, loads, models, monitoring, profiles, scheduled
+from cadence.jobs import checks, models, monitoring, profiles, scheduled
 from cadence.jobs.common import warehouse
 from cadence.plans import profiling
 from tests.rows import raw_rows
@@ -60,8 +60,8 @@ def test_failure_samples_are_short_distinct_and_at_most_three(spark, data_root):
 
 def test_publish_twice_gives_the_same_counts(spark, data_root):
     sf = f"{data_root}/sf0.001"
-    first = {r.table_name: r.row_count for r in loads.publish_warehouse_tables(spark, sf).collect()}
-    second = {r.table_name: r.row_count for r in loads.publish_warehouse_tables(spark, sf).collect()}
+    first = {r.table_name: r.row_count for r in scheduled.publish_warehouse_tables(spark, sf).collect()}
+    second = {r.table_name: r.row_count for r in scheduled.publish_warehouse_tables(spark, sf).collect()}
     assert first == second and len(first) == 9 and first["dq_metrics_summary"] == 13
     assert spark.sql("select count(*) c from fct_tracks").first().c == first["fct_tracks"]
 
