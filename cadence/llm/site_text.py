@@ -73,7 +73,9 @@ class PageParser(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         above_out, above_main = self.open[-1][2:] if self.open else (False, False)
         main = above_main or tag in ("article", "main")
-        out = tag in FURNITURE or (tag == "header" and not above_main) or bool(names and FURNITURE_NAMES.search(names))
+        # Classes of the whole page, such as "no-sidebar", name what it has and not what it is.
+        named = tag not in ("html", "body") and bool(names and FURNITURE_NAMES.search(names))
+        out = tag in FURNITURE or (tag == "header" and not above_main) or named
         if tag in ("article", "main") and not above_main and not out:
             above_out = False  # an advert that was never closed does not swallow the article
         style = tag + "".join("." + n for n in names.split()[:2])
@@ -154,10 +156,11 @@ def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: i
     """``page_id``, ``url`` and main ``text`` of every row of ``pages`` (page_id, url, html).
 
     Elements that name themselves furniture (menus, page headers, footers, sidebars,
-    notices, adverts, forms, comments, scripts, styles) are left out. Of a page with an
-    article the article is the text, whatever other pages say. Of other pages, branches
-    of their site's style tree that are less important than ``least_importance`` go, if
-    at least ``least_pages`` pages have them. Blocks follow in page order, one a line,
+    notices, adverts, forms, comments, scripts, styles) are left out; classes of ``html``
+    and ``body`` are not looked at. Of a page with an article only the article is read.
+    Then branches of the site's style tree that are less important than
+    ``least_importance`` go, inside articles too, if at least ``least_pages`` pages have
+    them. Blocks follow in page order, one a line,
     with white space inside a block as single spaces. Null or empty pages give an empty
     text; a null URL belongs to a site without a name; repeated rows are each returned.
     """
@@ -172,8 +175,9 @@ def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: i
     # A row for each site with such branches; sent to the pages, whose texts then stay where they are.
     low = sent_if_small(space.store(low, "low"))
     article = F.filter("blocks", lambda b: b["main"])
-    rest = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
-    text = F.transform(F.when(F.size(article) > 0, article).otherwise(rest), lambda b: b["text"])
+    read = F.when(F.size(article) > 0, article).otherwise(F.col("blocks"))
+    important = F.filter(read, lambda b: ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
+    text = F.transform(important, lambda b: b["text"])
     return space.finish(
         parsed.join(low, "host", "left").select("page_id", "url", F.array_join(text, "\n").alias("text"))
     )

@@ -293,6 +293,14 @@ def test_main_text_of_pages(spark):
     assert got[13] == "Story 3 is about 3"  # what every page of the site says is not its content
 
 
+def test_repeated_notices_go_from_articles_and_page_classes_hide_nothing(spark):
+    # Made-up pages: the notice has a class that no list of names knows.
+    html = '<body class="no-sidebar"><article><h1>Title {0}</h1><p>Text number {0}.</p><p class="hint">Follow us on every channel</p></article></body>'
+    pages = spark.createDataFrame([(i, f"https://a.org/{i}", html.format(i)) for i in range(31)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert got == {i: f"Title {i}\nText number {i}." for i in range(31)}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     from corpus_pipeline import STAGES
 
