@@ -23,10 +23,23 @@ def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     return docs.join(sent_if_small(gone.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
+def own_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with its further columns renamed, so that an operator's results cannot take their names."""
+    return docs.withColumnsRenamed({c: f"_document_{c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def given_names(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from a result of ``own_names(docs)``."""
+    return result.select(*[F.col(c if c in ("doc_id", "text") else f"_document_{c}").alias(c) for c in docs.columns])
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labelled ones, scores below one half."""
+    """Documents that the toxicity model, trained on the labelled ones, scores below one half.
+
+    Null and empty texts are scored like others; further columns are kept whatever their names.
+    """
     model = fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return given_names(score_toxicity(own_names(docs), model).where("score < 0.5"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,12 +48,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages of 100 bytes and more that earlier text has."""
-    left = remove_repeats(docs, length=100, as_text=True)
+    """Documents without the passages of 100 bytes and more that earlier text has.
+
+    ``n_chars``, if there, is counted anew. Null texts stay null, other columns as they are.
+    """
+    left = remove_repeats(own_names(docs), length=100, as_text=True)
     changed = {"text": F.when(F.col("text").isNotNull(), F.col("kept"))}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.char_length("kept").cast("long")
-    return left.withColumns(changed).select(*docs.columns)
+        changed["_document_n_chars"] = F.char_length("kept").cast("long")
+    return given_names(left.withColumns(changed), docs)
 
 
 def reject_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
