@@ -306,7 +306,7 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
 
     root = Workspace(spark, "test").root
     texts = made_up_texts()
-    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), -1, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long, score long, kept string, _spans string")
     spark.createDataFrame([(0, 1, 0), (1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
     spark.createDataFrame([(1, texts[50])], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
     kept = docs
@@ -314,6 +314,7 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
         result = stage(spark, kept, root)
         if i < len(STAGES) - 1:
             assert result.columns == docs.columns
+            assert result.where("score <> -1 or kept <> 'x' or _spans <> 'y'").isEmpty()
         result.write.parquet(f"{root}/{i}")
         kept = spark.read.parquet(f"{root}/{i}")
     packed = {r.doc_id for r in kept.select("doc_id").distinct().collect()}
