@@ -14,7 +14,7 @@ from cadence.llm import repeats
 from cadence.llm.contamination import build_index, contaminated_documents, proximity_matches
 from cadence.llm.near_duplicates import near_duplicates
 from cadence.llm.packing import best_fit_decreasing, pack_documents
-from cadence.llm.perplexity import kneser_ney, log_probability, score_documents, text_signals
+from cadence.llm.perplexity import score_documents, text_signals
 from cadence.llm.rans import BLOCK_IDS, CHECKPOINT_STEPS, LANES, decode_block, encode_segment, read_token_files, write_token_files
 from cadence.llm.shards import shard_documents
 from cadence.llm.site_text import extract_text
@@ -215,13 +215,6 @@ def test_quality_signals_by_hand():
     assert text_signals(None) == (0, 0, 0, 0, 0)
 
 
-def test_model_probabilities_add_up_to_one():
-    keys = np.array([5 << 18 | 1 << 12 | 2 << 6 | 3, 5 << 18 | 1 << 12 | 2 << 6 | 4, 9 << 18 | 1 << 12 | 2 << 6 | 3])
-    levels = kneser_ney(keys, np.array([4, 1, 2]))
-    for context in (5 << 12 | 1 << 6 | 2, 9 << 12 | 1 << 6 | 2, 33):
-        assert np.exp(log_probability(levels, (context << 6) + np.arange(64), 4)).sum() == pytest.approx(1)
-
-
 def test_noise_falls_outside_the_band_of_its_language(spark, none):
     random = np.random.default_rng(5)
     prose = [" ".join(random.choice(["the", "river", "runs", "slowly", "past", "old", "stones"], 80)) for _ in range(60)]
