@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cadence.llm.workspace import Workspace
@@ -17,64 +17,92 @@ def shares(n_rows: int, n_shards: int) -> list[int]:
     return [n_rows // n_shards + (s < n_rows % n_shards) for s in range(n_shards)]
 
 
-def propagate(held: DataFrame, room: list[int], space: Workspace, rounds: int) -> DataFrame:
+def admit(wanted: list[Row], free: dict[int, int]) -> list[tuple[int, int, int, float]]:
+    """Which share of the documents that want to move may do so: (shard, to, size, share).
+
+    ``wanted`` has the number ``n`` of documents in parts of each size class that want to
+    go from one shard to another. Two shards exchange equal numbers, so full shards do
+    not block each other; beyond that, documents take free places. Small parts come first.
+    """
+    flows: dict[tuple[int, int], int] = {}
+    for r in wanted:
+        flows[r.shard, r.to] = flows.get((r.shard, r.to), 0) + r.n
+    swaps = {(a, b): min(n, flows.get((b, a), 0)) for (a, b), n in flows.items()}
+    free = {shard: max(0, n) for shard, n in free.items()}
+    shares = []
+    for r in sorted(wanted, key=lambda r: (r["size"], r.to, r.shard)):
+        swapped = min(r.n, swaps[r.shard, r.to])
+        placed = min(r.n - swapped, free[r.to])
+        swaps[r.shard, r.to] -= swapped
+        free[r.to] -= placed
+        if swapped + placed:
+            shares.append((r.shard, r.to, r["size"], (swapped + placed) / r.n))
+    return shares
+
+
+def propagate(held: DataFrame, room: list[int], space: Workspace) -> DataFrame:
     """Move linked documents towards the shard where most of their neighbours are.
 
     ``held`` (link, shard, n) counts the documents of each link in each shard.
     Documents of one link in one shard are alike, so they move as a number, and a
-    link of any size is a few rows. In each round a link's largest shard with room
-    left attracts its smaller parts elsewhere. Where more want to come than a shard has
-    room for, small parts come first, and parts of the size that no longer fits whole
-    send the share that does.
+    link of any size is a few rows. In each round a link's largest part attracts its
+    smaller ones, in every other round only its largest part in a shard with free places.
+    ``admit`` decides how many may move; the driver holds a few numbers for every
+    two shards. Each move makes a larger part larger, so the rounds come to an end: they
+    stop when two in a row moved nothing.
     """
-    for turn in range(rounds):
-        load = {r.shard: r.n for r in held.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        quota = {s: most - load.get(s, 0) for s, most in enumerate(room)}
-        open_shards = [s for s, q in quota.items() if q > 0]
+    square = F.sum(F.col("n").cast("decimal(18,0)") * F.col("n").cast("decimal(18,0)"))
+    gathered, idle, turn = None, 0, 0
+    while True:
+        loads = held.groupBy("shard").agg(F.sum("n").alias("n"), square.alias("square")).collect()
+        before, gathered = gathered, sum(r.square for r in loads)
+        idle = idle + 1 if gathered == before else 0
+        if idle == 2 or not loads:
+            return held
+        free = dict(enumerate(room))
+        for r in loads:
+            free[r.shard] -= r.n
+        attracting = held.where(F.col("shard").isin([s for s, n in free.items() if n > 0])) if turn % 2 else held
         best = (
-            held.where(F.col("shard").isin(open_shards))
-            .groupBy("link")
-            .agg(F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"))
+            attracting.groupBy("link")
+            .agg(F.max(F.struct("n", F.xxhash64("link", "shard", F.lit(turn)).alias("tie"), "shard")).alias("best"))
             .select("link", F.col("best.shard").alias("to"), F.col("best.n").alias("to_n"))
         )
-        moves = held.join(best, "link", "left").withColumn(
-            "to", F.when((F.col("to") != F.col("shard")) & (F.col("n") <= F.col("to_n")), F.col("to"))
+        leaves = (F.col("to") != F.col("shard")) & (F.col("n") <= F.col("to_n"))
+        moves = held.join(best, "link", "left").select(
+            "link", "shard", "n", F.when(leaves, F.col("to")).alias("to"), F.floor(F.log2("n")).cast("int").alias("size")
         )
-        size = F.floor(F.log2("n")).cast("int")
-        moves = moves.withColumn("size", F.when(F.col("to").isNotNull(), size))
-        wanted = moves.where("to is not null").groupBy("to", "size").agg(F.sum("n").alias("n")).collect()
-        if not wanted:
-            break
-        fits = []
-        for r in sorted(wanted):  # at most 64 sizes for each shard
-            fits += [F.lit(r.to * 64 + r["size"]), F.lit(min(1.0, quota[r.to] / r.n))]
-            quota[r.to] = max(0, quota[r.to] - r.n)
-        share = F.create_map(*fits)
+        wanted = moves.where("to is not null").groupBy("shard", "to", "size").agg(F.sum("n").alias("n")).collect()
+        shares = space.spark.createDataFrame(admit(wanted, free), "shard int, to int, size int, share double")
         chance = F.pmod(F.xxhash64("link", "shard", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        moved = F.coalesce(F.floor(F.col("n") * share[F.col("to") * 64 + F.col("size")] + chance), F.lit(0))
+        moved = F.least("n", F.floor(F.col("n") * F.coalesce("share", F.lit(0.0)) + chance))
         parts = F.array(
             F.struct(F.col("shard"), (F.col("n") - F.col("moved")).alias("n")),
             F.struct(F.col("to").alias("shard"), F.col("moved").alias("n")),
         )
         held = space.store(
-            moves.withColumn("moved", F.least("n", moved))
+            moves.join(F.broadcast(shares), ["shard", "to", "size"], "left")
+            .withColumn("moved", moved)
             .select("link", F.inline(parts))
             .where("n > 0")
             .groupBy("link", "shard")
             .agg(F.sum("n").alias("n")),
             f"held-{turn}",
         )
-    return held
+        if turn:
+            space.drop(f"held-{turn - 1}")
+        turn += 1
 
 
-def shard_documents(rows: DataFrame, n_shards: int, rounds: int = 8) -> DataFrame:
+def shard_documents(rows: DataFrame, n_shards: int) -> DataFrame:
     """Give every row of ``rows`` a ``shard`` and a ``slot`` in it.
 
     ``rows`` has ``doc_id`` and ``link``; rows with an equal link are linked, a null
     link has no neighbours. Further columns are kept. Shards differ by one row at
     most and their slots run from 0 without gaps. Links are cut only where one is
-    larger than a shard's room, or where no shard has room for it whole. A row is
-    placed as often as it occurs; an empty table gives an empty result.
+    larger than a shard's room, where no shard has room for it whole, and at most once
+    or twice for each shard where rows beyond its room go to the next. Those are of the
+    largest links. A row is placed as often as it occurs; an empty table gives an empty result.
     """
     space = Workspace(rows.sparkSession, "shards")
     rows = space.store(rows, "rows")
@@ -83,7 +111,7 @@ def shard_documents(rows: DataFrame, n_shards: int, rounds: int = 8) -> DataFram
     start = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int").alias("shard")
     first = rows.where("link is not null").groupBy("link", start).agg(F.count(F.lit(1)).alias("n"))
     several = first.groupBy("link").agg(F.sum("n").alias("of")).where("of > 1").select("link")
-    held = propagate(space.store(first.join(several, "link"), "linked"), room, space, rounds)
+    held = propagate(space.store(first.join(several, "link"), "linked"), room, space)
 
     # A link in several shards deals its rows by their hash, in the shares that the shards hold.
     places = held.groupBy("link").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("parts"), F.sum("n").alias("of"))
@@ -94,9 +122,10 @@ def shard_documents(rows: DataFrame, n_shards: int, rounds: int = 8) -> DataFram
     )
     wanted = rows.join(places, "link", "left").withColumn("shard", F.coalesce(drawn, F.lit(n_shards)))
     ordered = space.store(
-        wanted.drop("parts", "of")
-        .repartitionByRange("shard", "link", "doc_id")
-        .sortWithinPartitions("shard", "link", "doc_id")
+        wanted.drop("parts")
+        .repartitionByRange("shard", "of", "link", "doc_id")
+        .sortWithinPartitions("shard", "of", "link", "doc_id")
+        .drop("of")
         .withColumn("_row", F.monotonically_increasing_id()),
         "ordered",
     )

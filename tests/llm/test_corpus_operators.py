@@ -112,6 +112,14 @@ def test_shards_are_even_and_keep_links_whole(spark, none):
     assert shard_documents(none.select("doc_id", F.lit(b"").alias("link")), 4).count() == 0
 
 
+def test_full_shards_exchange_documents(spark):
+    """Every row has one copy, so no shard has a free place to begin with."""
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 10_000).cast("string").alias("link"))
+    got = shard_documents(rows, 8)
+    assert {r["count"] for r in got.groupBy("shard").count().collect()} == {2500}
+    assert got.groupBy("link").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() <= 16
+
+
 def brute_repeats(texts, length):
     seen, kept = set(), {}
     for i, text in enumerate(texts):
