@@ -25,10 +25,18 @@ from cadence.llm.token_ids import default_tokenizer, encoder
 from cadence.llm.workspace import Workspace
 
 BATCH_BYTES = 2_000_000
-#: Per batch: its documents, the different id pairs (first id * 2**32 + second) with their links, and each link's pair.
-BATCH = (
-    "batch long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>,"
-    " groups_sha256 array<string>, pairs array<long>, pair_links array<int>, links binary"
+#: Different id pairs of a batch that one stored row holds, so that no row grows with the batch.
+PART_PAIRS = 8192
+LONG = pa.int64()
+#: Rows of a batch: first its different id pairs (first id * 2**32 + second) with their links, in ``part``s, then
+#: its documents, each with the place of every link's pair among those of the batch.
+ROW = {
+    "batch": LONG, "part": pa.int32(), "pairs": pa.list_(LONG), "pair_links": pa.list_(pa.int32()), "doc_id": LONG, "n_a": LONG,
+    "n_b": LONG, "n_groups": LONG, "n_links": LONG, "groups_sha256": pa.string(), "links": pa.binary(),
+}
+STORED = (
+    "batch long, part int, pairs array<long>, pair_links array<int>, doc_id long, n_a long, n_b long, n_groups long, n_links long,"
+    " groups_sha256 string, links binary"
 )
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
@@ -110,7 +118,7 @@ def _spread(sizes: np.ndarray) -> np.ndarray:
 
 
 def align_batch(doc_ids: list[int | None], texts: list[str | None], both: TwoTokenizers) -> dict:
-    """Groups and links of some documents, as a row of ``BATCH`` without its number."""
+    """Groups and links of some documents: one array for each column of ``ROW`` that is known, ``links`` end to end."""
     a, b = both.encode(texts)
     n_a, n_b = (np.fromiter(map(len, side), np.int64, len(texts)) for side in (a, b))
     ids_a, ids_b = np.concatenate(a), np.concatenate(b)
@@ -137,12 +145,26 @@ def align_batch(doc_ids: list[int | None], texts: list[str | None], both: TwoTok
     pairs, links, counts = np.unique(ids_a[link_a] << 32 | ids_b[link_b], return_inverse=True, return_counts=True)
     docs = len(texts)
     return {
-        "doc_ids": doc_ids, "n_a": n_a, "n_b": n_b, "n_groups": np.bincount(doc_of_a[last_a], minlength=docs),
+        "doc_id": doc_ids, "n_a": n_a, "n_b": n_b, "n_groups": np.bincount(doc_of_a[last_a], minlength=docs),
         "n_links": np.bincount(doc_of_a[link_a], minlength=docs), "groups_sha256": hashes,
-        "pairs": pairs, "pair_links": counts.astype(np.int32), "links": links.astype("<i4").tobytes(),
+        "pairs": pairs, "pair_links": counts.astype(np.int32), "links": links.astype("<i4"),
     }
 
 
+def stored_rows(batch: int, found: dict) -> Iterator[pa.RecordBatch]:
+    """What ``align_batch`` found, as rows of ``ROW``."""
+
+    def rows(n: int, **known) -> pa.RecordBatch:
+        known["batch"] = np.full(n, batch)
+        return pa.RecordBatch.from_arrays([pa.array(known[c], t) if c in known else pa.nulls(n, t) for c, t in ROW.items()], names=list(ROW))
+
+    cuts = range(PART_PAIRS, len(found["pairs"]), PART_PAIRS)
+    if len(found["pairs"]):
+        yield rows(len(cuts) + 1, part=np.arange(len(cuts) + 1), **{c: np.split(found[c], cuts) for c in ("pairs", "pair_links")})
+    links = [part.tobytes() for part in np.split(found["links"], np.cumsum(found["n_links"])[:-1])]
+    yield rows(len(links), links=links, **{c: found[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")})
+
+
 def align_tokenizers(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
     """Align a byte-level BPE (first side) with a sentence-piece BPE (second side) over ``docs`` (doc_id, text).
 
@@ -163,52 +185,57 @@ def align_tokenizers(docs: DataFrame, byte_level: str | None = None, pieces: str
         texts: list[str | None] = []
         size = done = 0
 
-        def row() -> pa.RecordBatch:
-            found = align_batch(doc_ids, texts, both) | {"batch": first + done}
-            return pa.RecordBatch.from_pydict({c: pa.array([found[c]], t) for c, t in arrow.items()})
-
-        long, many = pa.int64(), pa.list_(pa.int64())
-        arrow = {"batch": long, "doc_ids": many, "n_a": many, "n_b": many, "n_groups": many, "n_links": many}
-        arrow |= {"groups_sha256": pa.list_(pa.string()), "pairs": many, "pair_links": pa.list_(pa.int32()), "links": pa.binary()}
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 doc_ids.append(doc_id)
                 texts.append(text)
                 size += len(text or "") + 100
                 if size > BATCH_BYTES:
-                    yield row()
+                    yield from stored_rows(first + done, align_batch(doc_ids, texts, both))
                     doc_ids, texts, size, done = [], [], 0, done + 1
         if texts:
-            yield row()
+            yield from stored_rows(first + done, align_batch(doc_ids, texts, both))
 
-    aligned = space.store(docs.select("doc_id", "text").mapInArrow(align, BATCH), "batches")
-    seen = aligned.select("batch", F.explode(F.arrays_zip("pairs", "pair_links")).alias("p")).select("batch", "p.*")
+    aligned = space.store(docs.select("doc_id", "text").mapInArrow(align, STORED), "batches")
+    seen = aligned.select("batch", "part", F.explode(F.arrays_zip("pairs", "pair_links")).alias("p")).select("batch", "part", "p.*")
     counts = space.store(seen.groupBy("pairs").agg(F.sum("pair_links").alias("count")), "counts")
     second = F.col("pairs").bitwiseAND(F.lit(0xFFFFFFFF))
     highest = counts.groupBy(second.alias("second")).agg(F.max("count").alias("highest"))
     # At most one row for each id of the second side.
     rated = counts.join(F.broadcast(highest), second == F.col("second")).select("pairs", "count", (F.col("count") == F.col("highest")).alias("best"))
-    told = seen.select("batch", "pairs").join(rated, "pairs").groupBy("batch").agg(
+    told = seen.select("batch", "part", "pairs").join(rated, "pairs").groupBy("batch", "part").agg(
         F.sort_array(F.collect_list(F.struct("pairs", "count", "best"))).alias("told")
     )
-    told = told.select("batch", F.col("told.count").alias("counts"), F.col("told.best").alias("best"))
+    told = told.select("batch", "part", F.col("told.count").alias("counts"), F.col("told.best").alias("best"))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                cell = {c: batch.column(c)[i] for c in batch.schema.names}
-                n_links = cell["n_links"].values.to_numpy()
-                links = np.frombuffer(cell["links"].as_py(), "<i4")
-                doc = np.repeat(np.arange(len(n_links)), n_links)
-                totals = np.zeros((2, len(n_links)), np.int64)
-                if len(links):
-                    counts, best = cell["counts"].values.to_numpy(), cell["best"].values.to_numpy(zero_copy_only=False)
-                    np.add.at(totals[0], doc[best[links]], 1)
-                    np.add.at(totals[1], doc, counts[links])
-                columns = [cell[c].values for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links")]
+        current, counts, best = None, np.zeros(0, np.int64), np.zeros(0, bool)
+        for rows in batches:
+            numbers = rows.column("batch").to_numpy()
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(numbers)) + 1, [len(numbers)]])
+            for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                of = rows.slice(start, end - start)
+                if numbers[start] != current:
+                    current, counts, best = numbers[start], counts[:0], best[:0]
+                parts = of.num_rows - of.column("part").null_count
+                if parts:
+                    told = of.slice(0, parts)
+                    counts = np.concatenate([counts, told.column("counts").flatten().to_numpy()])
+                    best = np.concatenate([best, told.column("best").flatten().to_numpy(zero_copy_only=False)])
+                held = of.slice(parts)
+                if not held.num_rows:
+                    continue
+                links = np.frombuffer(b"".join(held.column("links").to_pylist()), "<i4")
+                doc = np.repeat(np.arange(held.num_rows), held.column("n_links").to_numpy())
+                totals = np.zeros((2, held.num_rows), np.int64)
+                np.add.at(totals[0], doc[best[links]], 1)
+                np.add.at(totals[1], doc, counts[links])
+                columns = [held.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(totals[0]), pa.array(totals[1]), cell["groups_sha256"].values], names=[f.split()[0] for f in RESULT.split(", ")]
+                    [*columns, pa.array(totals[0]), pa.array(totals[1]), held.column("groups_sha256")], names=[f.split()[0] for f in RESULT.split(", ")]
                 )
 
-    rows = aligned.drop("pairs", "pair_links").join(told, "batch", "left")
+    # A batch's counts come before its documents, and only one batch's counts are held at a time.
+    rows = aligned.where("part is null").drop("pairs", "pair_links").unionByName(told, allowMissingColumns=True)
+    rows = rows.repartition("batch").sortWithinPartitions("batch", F.col("part").asc_nulls_last())
     return space.finish(rows.mapInArrow(rate, RESULT))

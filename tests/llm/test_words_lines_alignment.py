@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 
 from cadence.llm import jobs
-from cadence.llm.alignment import align_tokenizers, two_tokenizers, default_pieces
+from cadence.llm.alignment import PART_PAIRS, align_tokenizers, default_pieces, stored_rows, two_tokenizers
 from cadence.llm.line_repeats import SeenTwice, drop_repeated_lines, holds
 from cadence.llm.spelling import count_words, group_variants, one_edit_apart
 from cadence.llm.token_ids import default_tokenizer
@@ -186,3 +186,16 @@ def test_jobs_return_digests_of_whole_tables(spark, data_root):
     assert lines.columns == ["doc_id", "n_lines", "n_dropped", "kept_sha256"] and lines.count() == n
     assert jobs.aligned_tokens(spark, folder).count() == n
     assert jobs.spelling_variants(spark, folder).where("root is null or n < 2").count() == 0
+
+
+def test_rows_of_an_alignment_stay_small_in_a_large_batch():
+    pairs, documents = 3 * PART_PAIRS + 1, 500
+    one = np.ones(documents, np.int64)
+    found = {
+        "pairs": np.arange(pairs), "pair_links": np.ones(pairs, np.int32), "links": np.arange(documents * 40, dtype="<i4"), "n_links": 40 * one,
+        "doc_id": list(range(documents)), "n_a": one, "n_b": one, "n_groups": one, "groups_sha256": [""] * documents,
+    }
+    parts, docs = stored_rows(7, found)
+    assert [len(p) for p in parts.column("pairs").to_pylist()] == [PART_PAIRS] * 3 + [1]
+    assert {len(links) for links in docs.column("links").to_pylist()} == {4 * 40}
+    assert set(parts.column("batch").to_pylist() + docs.column("batch").to_pylist()) == {7}
