@@ -9,7 +9,8 @@ the group size is counted in the same aggregate.
 The sort key is one text value whose byte order equals the requested order:
 each integer term is written as fixed-width hexadecimal (sign bit flipped, all
 bits inverted for a descending term) behind a NULL flag, and an optional text
-term comes last. Comparing two keys is one ``memcmp`` in generated code.
+term comes last. Comparing two keys is one ``memcmp`` in generated code. Keys that
+are hexadecimal throughout are packed into half as many bytes before rows are moved.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ class SortKey:
 
     Integer and timestamp-as-micros columns may take either direction; a text
     column is ascending and must be the last term unless all its values have
-    the same length (``fixed_width``, as for hexadecimal hashes).
+    the same length (``fixed_width``). A ``hexadecimal`` text has a fixed width too.
     """
 
     column: str
@@ -37,6 +38,7 @@ class SortKey:
     nulls_last: bool = True
     text: bool = False
     fixed_width: bool = False
+    hexadecimal: bool = False
 
 
 def _term(key: SortKey) -> Column:
@@ -59,29 +61,41 @@ def _term(key: SortKey) -> Column:
 def sort_key(order: Sequence[SortKey]) -> Column:
     """A text value whose ascending byte order is the order of ``order``."""
     for key in order[:-1]:
-        if key.text and not key.fixed_width:
+        if key.text and not (key.fixed_width or key.hexadecimal):
             raise ValueError("a variable-width text term must be the last term")
     return F.concat(*[_term(k) for k in order])
 
 
+def packed_sort_key(order: Sequence[SortKey]) -> Column:
+    """``sort_key``, as bytes if all its text is hexadecimal.
+
+    Terms are an odd or even number of digits long whether NULL or not, so all keys of
+    one order are padded alike.
+    """
+    key = sort_key(order)
+    return F.unhex(key) if all(k.hexadecimal or not k.text for k in order) else key
+
+
 def keep_best(
     df: DataFrame,
     keys: Sequence[Column],
     order: Sequence[SortKey],
     key_names: Sequence[str] | None = None,
     count_col: str | None = "duplicate_count",
+    kept: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the first row under ``order``, plus the group's row count.
 
     ``keys`` are expressions (for normalised keys). Rows tied on every term
-    of ``order`` are interchangeable; any one of them is kept.
+    of ``order`` are interchangeable; any one of them is kept. Only the columns
+    ``kept`` (by default all) are moved and returned.
     """
     names = list(key_names or [f"_key{i}" for i in range(len(keys))])
-    cols = df.columns
+    cols = list(kept or df.columns)
     keyed = df.select(
         *[k.alias(n) for k, n in zip(keys, names)],
         F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"),
-        sort_key(order).alias("_order"),
+        packed_sort_key(order).alias("_order"),
     )
     aggs = [F.min_by("_row", "_order").alias("_best")]
     if count_col:

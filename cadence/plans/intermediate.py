@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from cadence.operators.ranking import (
     value_ranks_from_counts,
 )
 from cadence.plans import tiers
-from cadence.plans.staging import STAGED_COLUMNS
+from cadence.plans.staging import SOURCE_COLUMNS, STAGED_COLUMNS, stage_tracks
 
 HIT_RANK = Decimal("0.9")
 
@@ -44,9 +45,9 @@ def dedup_key_columns() -> list[Column]:
 DEDUP_ORDER = [
     SortKey("popularity_score", descending=True),
     SortKey("streaming_counts", descending=True),
-    SortKey("track_id", text=True, fixed_width=True),
+    SortKey("track_id", text=True, hexadecimal=True),
     SortKey("_load_micros", descending=True),
-    SortKey("_tie", text=True, fixed_width=True),
+    SortKey("_tie", text=True, hexadecimal=True),
 ]
 
 # Fields that tell apart rows tied on popularity, streams and key.
@@ -62,6 +63,27 @@ def tie_break() -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
+def dedup_group() -> Column:
+    """128-bit hash of the normalised name, artist and album; their lengths keep them apart."""
+    parts = dedup_key_columns()
+    lengths = [F.coalesce(F.length(p), F.lit(-1)) for p in parts]
+    return F.unhex(F.md5(F.concat_ws(" ", *lengths, *parts)))
+
+
+def _best_rows(staged: DataFrame, kept: list[str]) -> DataFrame:
+    ordered = staged.select(*kept, *[c for c in STAGED_COLUMNS if c not in kept], F.unix_micros("_loaded_at").alias("_load_micros"), tie_break().alias("_tie"))
+    return keep_best(ordered, [dedup_group()], DEDUP_ORDER, key_names=["_group"], count_col="duplicate_count", kept=kept)
+
+
+def _with_duplicate_flags(best: DataFrame) -> DataFrame:
+    return best.select(
+        *STAGED_COLUMNS,
+        F.lit(1).alias("duplicate_rank"),
+        F.col("duplicate_count"),
+        (F.col("duplicate_count") > 1).alias("had_duplicates"),
+    )
+
+
 def dedup_tracks(staged: DataFrame) -> DataFrame:
     """Keep the most popular staged row per normalised (name, artist, album).
 
@@ -70,22 +92,18 @@ def dedup_tracks(staged: DataFrame) -> DataFrame:
     input always keeps the same row whatever its order or partitioning. Adds
     duplicate_rank (always 1), duplicate_count and had_duplicates.
     """
-    ordered = staged.select(
-        *STAGED_COLUMNS, F.unix_micros("_loaded_at").alias("_load_micros"), tie_break().alias("_tie")
-    )
-    best = keep_best(
-        ordered,
-        dedup_key_columns(),
-        DEDUP_ORDER,
-        key_names=["_name_key", "_artist_key", "_album_key"],
-        count_col="duplicate_count",
-    )
-    return best.select(
-        *STAGED_COLUMNS,
-        F.lit(1).alias("duplicate_rank"),
-        F.col("duplicate_count"),
-        (F.col("duplicate_count") > 1).alias("had_duplicates"),
-    )
+    return _with_duplicate_flags(_best_rows(staged, STAGED_COLUMNS))
+
+
+def dedup_raw_tracks(raw: DataFrame, now: datetime, run_id: str) -> DataFrame:
+    """``dedup_tracks`` of the staged ``raw`` rows, moving raw values only.
+
+    Staging more than doubles a row. So the raw values of the best row are sent to its
+    group, and staged there again.
+    """
+    staged = stage_tracks(raw, now, run_id, F.struct(*SOURCE_COLUMNS).alias("_source"))
+    best = _best_rows(staged, ["_source"]).select("_source.*", "duplicate_count")
+    return _with_duplicate_flags(stage_tracks(best, now, run_id, F.col("duplicate_count")))
 
 
 def duplicate_group_audit(staged: DataFrame, deduplicated: DataFrame) -> DataFrame:

@@ -29,6 +29,13 @@ STAGED_COLUMNS = [
 ]
 
 
+#: The raw columns that staging reads.
+SOURCE_COLUMNS = [
+    "track_name", "artist_name", "album_name", "genre", "country", "label", "release_date", "energy", "danceability",
+    "instrumentalness", "tempo", "loudness", "popularity", "stream_count", "_loaded_at",
+]
+
+
 def track_key() -> Column:
     """Track key: MD5 of the untrimmed, case-sensitive name, artist and album."""
     return surrogate_key("track_name", "artist_name", "album_name")
@@ -58,12 +65,13 @@ def staged_tier_labels(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_tracks(raw: DataFrame, now: datetime, run_id: str) -> DataFrame:
+def stage_tracks(raw: DataFrame, now: datetime, run_id: str, *further: Column) -> DataFrame:
     """One projection and one filter over the raw rows; no shuffle.
 
     Rows without a track name are dropped (blank names stay). Text is trimmed
     of spaces only; measures are cast to decimals from their shortest text
     with half-away-from-zero rounding; year and month are parsed by pattern.
+    ``further`` columns of the raw rows come last.
     """
     year, month = partial_date_parts(F.col("release_date"))
     popularity = F.col("popularity").cast("int")
@@ -94,7 +102,8 @@ def stage_tracks(raw: DataFrame, now: datetime, run_id: str) -> DataFrame:
         F.col("_loaded_at"),
         timestamp_lit(now).alias("_processed_at"),
         F.lit(run_id).alias("_run_id"),
+        *further,
     )
 
 
-__all__ = ["STAGED_COLUMNS", "stage_tracks", "staged_tier_labels", "track_key"]
+__all__ = ["SOURCE_COLUMNS", "STAGED_COLUMNS", "stage_tracks", "staged_tier_labels", "track_key"]

@@ -40,7 +40,7 @@ class TrackWarehouse:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        return intermediate.dedup_tracks(self.staged)
+        return intermediate.dedup_raw_tracks(self.raw, self.ctx.now, self.ctx.run_id)
 
     @cached_property
     def enriched(self) -> DataFrame:

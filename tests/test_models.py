@@ -209,3 +209,20 @@ def test_fact_keys_exist_in_dimensions(spark):
     countries = {r.country_code: r for r in marts.dim_countries(enriched, seed).collect()}
     assert countries["US"].region == "Americas" and countries["united states"].country_name == "united states"
     assert countries["united states"].region is None
+
+
+def test_dedup_of_raw_rows_is_that_of_staged_rows(spark):
+    raw = raw_rows(
+        spark,
+        {"track_name": "a", "artist_name": "b c", "album_name": None, "popularity": 3, "tempo": 99.996, "release_date": "2020"},
+        {"track_name": "a b", "artist_name": "c", "album_name": ""},
+        {"track_name": "A ", "artist_name": "B C", "album_name": " ", "popularity": 4, "energy": None},
+        {"track_name": "a", "artist_name": None, "album_name": None},
+        {"track_name": "a", "artist_name": "", "album_name": None},
+        {"track_name": None, "artist_name": "b c"},
+    )
+    got = intermediate.dedup_raw_tracks(raw, NOW, "run-test")
+    want = intermediate.dedup_tracks(staging.stage_tracks(raw, NOW, "run-test"))
+    assert got.schema.names == want.schema.names
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    assert sorted(r.duplicate_count for r in got.collect()) == [1, 1, 1, 2]
