@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of a few columns that may be sent to every executor.
+SENT_ROWS = 200_000
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` in a join if it has at most ``SENT_ROWS`` rows, which are counted now."""
+    return F.broadcast(df) if df.limit(SENT_ROWS + 1).count() <= SENT_ROWS else df
+
 
 def aggregate_with_distinct(
     df: DataFrame, keys: list[str], aggs: list[Column], distinct: dict[str, str]

@@ -17,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -134,6 +136,29 @@ def exact_percent_rank(
     return joined.drop(*[f"_k_{k}" for k in groups + [value]])
 
 
+def integer_percent_rank(df: DataFrame, value: str, out: str = "percent_rank") -> DataFrame:
+    """Attach the exact percent rank (x100, 2 places) of an integer column without moving the rows.
+
+    The rank never falls as the value grows and has at most 10,001 values. So it is found
+    now from the values alone, and only the smallest value of each rank is sent to the rows.
+    Ranks are those of ``exact_percent_rank``.
+    """
+    v = F.col(value)
+    ranked = value_ranks(df.select(v.cast("long").alias("v")), "v").select("v", percent_rank_2dp(F.col("_before"), F.col("_group_n")).alias("r"))
+    found = ranked.groupBy((F.col("r") * 100).cast("int").alias("r"), F.col("v").isNull().alias("missing")).agg(F.min("v").alias("v")).collect()
+    steps = sorted((row["v"], row["r"]) for row in found if not row["missing"])
+    starts, ranks = (np.array([s[i] for s in steps], np.int64) for i in (0, 1))
+    of_null = next((row["r"] for row in found if row["missing"]), 0)
+
+    @F.pandas_udf("int")
+    def rank(values: pd.Series) -> pd.Series:
+        return pd.Series(ranks[np.searchsorted(starts, values.to_numpy(), "right") - 1])
+
+    known = rank(F.coalesce(v.cast("long"), F.lit(steps[0][0]))) if steps else F.lit(of_null)
+    hundredths = F.when(v.isNull(), F.lit(of_null)).otherwise(known)
+    return df.withColumn(out, (hundredths.cast(DecimalType(20, 0)) / F.lit(Decimal(100))).cast(DecimalType(5, 2)))
+
+
 #: Ranks between a bracket's ends and its quantile, in shares of 1 / accuracy; a sketch is off by one at most.
 MARGIN = 5
 

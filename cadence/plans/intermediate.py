@@ -17,10 +17,10 @@ from cadence.functions import (
     surrogate_key,
     threshold_tier,
 )
-from cadence.operators.aggregates import aggregate_with_distinct
+from cadence.operators.aggregates import aggregate_with_distinct, sent_if_small
 from cadence.operators.dedup import SortKey, keep_best
 from cadence.operators.ranking import (
-    exact_percent_rank,
+    integer_percent_rank,
     percent_rank_2dp,
     rank_at_least,
     value_ranks_from_counts,
@@ -190,8 +190,8 @@ def with_genre_context(deduplicated: DataFrame) -> DataFrame:
 
     One aggregate of the rows by (genre, popularity) feeds both the genre
     statistics and the exact rank; the combined table, one row per
-    (genre, popularity), is joined back once. Adaptive execution broadcasts
-    it when its measured size is small and otherwise shuffles both sides.
+    (genre, popularity), is joined back once. It is counted first and sent to all
+    executors if it is small, so that the rows stay where they are.
     """
     counts = genre_popularity_counts(deduplicated)
     ranks = value_ranks_from_counts(
@@ -210,7 +210,7 @@ def with_genre_context(deduplicated: DataFrame) -> DataFrame:
     )
     context = context.select("_rk_genre", "_rk_pop", *GENRE_COLUMNS)
     on = [F.col("genre").eqNullSafe(F.col("_rk_genre")), F.col("popularity_score").eqNullSafe(F.col("_rk_pop"))]
-    return deduplicated.join(context, on, "left").drop("_rk_genre", "_rk_pop")
+    return deduplicated.join(sent_if_small(context), on, "left").drop("_rk_genre", "_rk_pop")
 
 
 def with_genre_statistics(deduplicated: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def with_genre_percentile(deduplicated: DataFrame) -> DataFrame:
 
 def with_stream_percentile(deduplicated: DataFrame) -> DataFrame:
     """Attach the exact global percent rank of streaming_counts."""
-    return exact_percent_rank(deduplicated, "streaming_counts", [], out="streaming_percentile")
+    return integer_percent_rank(deduplicated, "streaming_counts", out="streaming_percentile")
 
 
 def _d(x: float) -> Column:

@@ -8,19 +8,21 @@ and ``persist_models`` can cut the lineage by writing them to shared storage.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from cadence.config import RunContext
 from cadence.plans import intermediate, marts, staging
-from cadence.sources.storage import ensure_checkpoint_dir
+from cadence.sources.storage import table_path
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder now and return the stored copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage now and return the stored copy."""
+    path = table_path(df.sparkSession, "models", f"{name}-{uuid.uuid4().hex}")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 #: Stored copies of these models serve for others, which are parts of them.
@@ -47,14 +49,14 @@ class TrackWarehouse:
         # Enrichment reads the deduplicated rows three times (genre counts,
         # stream counts and the rows themselves), each with its own column
         # pruning, so the plans cannot share one exchange. Writing the
-        # deduplicated rows once to the shared checkpoint folder replaces
-        # three runs of staging and deduplication by one.
+        # deduplicated rows once to the shared storage replaces three runs of
+        # staging and deduplication by one.
         return intermediate.enrich_tracks(self.deduplicated_shared)
 
     @cached_property
     def deduplicated_shared(self) -> DataFrame:
         """The deduplicated rows written once, for plans that read them more than once."""
-        return checkpointed(self.deduplicated)
+        return stored(self.deduplicated, "deduplicated")
 
     @cached_property
     def rated(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadence.operators import checks as ck
-from cadence.operators.ranking import approx_percent_rank, exact_percent_rank, exact_quantiles, exact_quantiles_of, value_ranks
+from cadence.operators.ranking import approx_percent_rank, exact_percent_rank, exact_quantiles, exact_quantiles_of, integer_percent_rank, value_ranks
 from cadence.operators.suite import Check, failing_rows, run_checks
 from cadence.plans import history, quality
 from cadence.sources.sinks import append_run, store_failures
@@ -51,6 +51,19 @@ def test_exact_percent_rank_equals_native_and_ignores_partitioning(spark):
                 assert abs(float(row.p) - want * 100) <= 0.005 + 1e-9, (groups, row, want)
 
 
+def test_integer_percent_rank_equals_the_exact_rank(spark):
+    large = spark.createDataFrame([(i, 2**53 + i // 2) for i in range(9)] + [(9, None), (10, -5)], "id int, v bigint")
+    none = spark.createDataFrame([(1, None), (2, None)], "id int, v bigint")
+    for df in (_values(spark), large, none, large.limit(1), none.limit(0)):
+        got = {r.id: r.p for r in integer_percent_rank(df, "v", out="p").collect()}
+        assert got == {r.id: r.p for r in exact_percent_rank(df, "v", out="p").collect()}
+
+
+def test_integer_percent_rank_leaves_the_rows_in_place(spark):
+    plan = integer_percent_rank(_values(spark), "v")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_exact_quantiles_match_interpolation(spark):
     df = _values(spark)
     vals = np.array([r.v for r in df.collect() if r.v is not None], dtype=float)
