@@ -10,6 +10,8 @@ import pytest
 
 from cadence.sources.raw import csv_headers, read_csv_records, read_raw_extracts
 from cadence.sources.tables import RAW_TRACKS_SCHEMA, conform
+from cadence.streaming.extracts import read_snapshot, start_latest_snapshot
+from tests.rows import raw_rows
 
 HEADER = (
     "track_id,track_name,artist_name,album_name,genre,release_date,country,label,explicit,energy,"
@@ -101,3 +103,13 @@ def test_schema_is_enforced_by_name(spark):
     assert conformed.columns == cols and conformed.schema == RAW_TRACKS_SCHEMA
     with pytest.raises(ValueError):
         conform(df.drop("stream_count"), RAW_TRACKS_SCHEMA)
+
+
+def test_snapshot_stream_keeps_its_last_two_versions(spark, tmp_path):
+    for day in range(1, 5):
+        row = {"track_id": "same", "track_name": f"name {day}", "_loaded_at": dt.datetime(2027, 1, day)}
+        raw_rows(spark, row, row | {"track_id": f"only {day}"}).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    start_latest_snapshot(spark, f"{tmp_path}/landing", f"{tmp_path}/current", f"{tmp_path}/progress", files_per_batch=1).awaitTermination()
+    names = {r.track_id: r.track_name for r in read_snapshot(spark, f"{tmp_path}/current").collect()}
+    assert names == {"same": "name 4"} | {f"only {day}": f"name {day}" for day in range(1, 5)}
+    assert sorted(p.name for p in (tmp_path / "current").glob("version=*")) == ["version=2", "version=3"]
