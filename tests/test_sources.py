@@ -9,6 +9,8 @@ import tempfile
 import pytest
 
 from cadence.sources.raw import csv_headers, read_csv_records, read_raw_extracts
+from cadence.sources.releases import Release
+from cadence.sources.sinks import publish_table
 from cadence.sources.tables import RAW_TRACKS_SCHEMA, conform
 from cadence.streaming.extracts import read_snapshot, start_latest_snapshot
 from tests.rows import raw_rows
@@ -113,3 +115,9 @@ def test_snapshot_stream_keeps_its_last_two_versions(spark, tmp_path):
     names = {r.track_id: r.track_name for r in read_snapshot(spark, f"{tmp_path}/current").collect()}
     assert names == {"same": "name 4"} | {f"only {day}": f"name {day}" for day in range(1, 5)}
     assert sorted(p.name for p in (tmp_path / "current").glob("version=*")) == ["version=2", "version=3"]
+
+
+def test_written_tables_are_compressed_with_zstandard(spark, tmp_path):
+    rows = spark.range(3)
+    written = [Release(spark, f"{tmp_path}/warehouse").write(rows, "numbers"), publish_table(rows, f"{tmp_path}/numbers")]
+    assert all(name.endswith(".zstd.parquet") for df in written for name in df.inputFiles())
