@@ -157,6 +157,8 @@ def simple_lower(c: str | Column) -> Column:
     Spark's ``lower`` applies two context rules of full case mapping:
     a final capital sigma becomes a final small sigma, and a dotted capital I
     becomes two characters. Mapping those two letters first makes the
-    result a character-by-character mapping.
+    result a character-by-character mapping. ASCII text has neither and takes the shorter way.
     """
-    return F.lower(F.translate(col_of(c), "\u03a3\u0130", "\u03c3i"))
+    text = col_of(c)
+    is_ascii = F.char_length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i")))

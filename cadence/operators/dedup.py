@@ -11,6 +11,9 @@ each integer term is written as fixed-width hexadecimal (sign bit flipped, all
 bits inverted for a descending term) behind a NULL flag, and an optional text
 term comes last. Comparing two keys is one ``memcmp`` in generated code. Keys that
 are hexadecimal throughout are packed into half as many bytes before rows are moved.
+
+Most keys of a delivered table occur once. ``split_by_repetition`` finds their rows from
+hashes alone, so that only the others have to be moved.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from pyspark.sql import functions as F
 
 _SIGN_BIT = -9223372036854775808
 
+#: Bits that mark repeated keys; they take 16 MB on each executor, however large the table.
+MARKS = 1 << 27
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -105,3 +111,24 @@ def keep_best(
     if count_col:
         out.append(F.col(count_col))
     return grouped.select(*out)
+
+
+def split_by_repetition(df: DataFrame, keys: Sequence[Column], marks: int = MARKS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` in two parts: keys that surely occur once, and all others.
+
+    Hashes of the keys are counted, and each repeated one sets one of ``marks`` bits, which
+    every row looks up. Rows with a repeated key are all in the second part. Rows whose hash
+    shares a bit with a repeated one are there too, so treat it like any table.
+    """
+    key = F.xxhash64(*keys)
+    place = lambda hashed: F.pmod(hashed, F.lit(marks))
+    repeated = df.groupBy(key.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    found = repeated.select(place(F.col("_hash")).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")
+    )
+    placed = df.withColumn("_place", place(key))
+    marked = placed.join(F.broadcast(found), F.bitmap_bucket_number("_place") == F.col("_part"), "left")
+    bit = F.bitmap_bit_position("_place")
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_marked = F.coalesce(F.bit_get(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(~is_marked).select(*df.columns), marked.where(is_marked).select(*df.columns)

@@ -18,7 +18,7 @@ from cadence.functions import (
     threshold_tier,
 )
 from cadence.operators.aggregates import aggregate_with_distinct, sent_if_small
-from cadence.operators.dedup import SortKey, keep_best
+from cadence.operators.dedup import SortKey, keep_best, split_by_repetition
 from cadence.operators.ranking import (
     integer_percent_rank,
     percent_rank_2dp,
@@ -96,14 +96,18 @@ def dedup_tracks(staged: DataFrame) -> DataFrame:
 
 
 def dedup_raw_tracks(raw: DataFrame, now: datetime, run_id: str) -> DataFrame:
-    """``dedup_tracks`` of the staged ``raw`` rows, moving raw values only.
+    """``dedup_tracks`` of the staged ``raw`` rows, moving only rows that may have duplicates.
 
-    Staging more than doubles a row. So the raw values of the best row are sent to its
-    group, and staged there again.
+    Rows alone in their group stay where they are. Staging more than doubles a row. So the raw
+    values of the best row of the other groups are sent, and staged there again.
     """
     staged = stage_tracks(raw, now, run_id, F.struct(*SOURCE_COLUMNS).alias("_source"))
-    best = _best_rows(staged, ["_source"]).select("_source.*", "duplicate_count")
-    return _with_duplicate_flags(stage_tracks(best, now, run_id, F.col("duplicate_count")))
+    single, others = split_by_repetition(staged, dedup_key_columns())
+    best = _best_rows(others, ["_source"]).select("_source.*", "duplicate_count")
+    rows = single.select(*STAGED_COLUMNS, F.lit(1).cast("long").alias("duplicate_count")).unionByName(
+        stage_tracks(best, now, run_id, F.col("duplicate_count"))
+    )
+    return _with_duplicate_flags(rows)
 
 
 def duplicate_group_audit(staged: DataFrame, deduplicated: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadence.operators import checks as ck
+from cadence.operators.dedup import split_by_repetition
 from cadence.operators.ranking import approx_percent_rank, exact_percent_rank, exact_quantiles, exact_quantiles_of, integer_percent_rank, value_ranks
 from cadence.operators.suite import Check, failing_rows, run_checks
 from cadence.plans import history, quality
@@ -280,3 +281,21 @@ def test_anomaly_flags_a_spike(spark):
     out = history.metric_anomalies(spark.createDataFrame(rows, METRIC_LOG_SCHEMA)).collect()
     assert [r.run_id for r in out] == ["run020"]
     assert out[0].direction == "BELOW_EXPECTED" and abs(out[0].expected_value - 0.97) < 0.01
+
+
+@pytest.mark.parametrize("marks", [8, 1 << 27])
+def test_rows_with_repeated_keys_are_told_from_single_ones(spark, marks):
+    rows = [(i, f"key {i}", None) for i in range(300)] + [(i, "twice", i % 4) for i in range(300, 308)] + [(308, None, None), (309, None, None)]
+    df = spark.createDataFrame(rows, "id int, a string, b int").repartition(3)
+    single, others = ([r.id for r in part.collect()] for part in split_by_repetition(df, [F.col("a"), F.col("b")], marks))
+    assert sorted(single + others) == list(range(310))
+    assert set(range(300, 310)) <= set(others)
+    if marks > 8:
+        assert sorted(single) == list(range(300))
+
+
+def test_repeated_values_are_counted_among_many_single_ones(spark):
+    df = spark.createDataFrame([(str(i % 500),) for i in range(503)] + [(None,)] * 3, "v string").repartition(4)
+    decl = [Check("u", "unique", "t", "v"), Check("c", "unique_combination", "t", columns=("v",)), Check("d", "distinct_count_below", "t", "v", max_value=500)]
+    found = {r.check_id: (r.failures, r.statistic) for r in run_checks(spark, {"t": df}, decl, NOW).collect()}
+    assert found == {"u": (3, "500"), "c": (4, "501"), "d": (1, "500")}
