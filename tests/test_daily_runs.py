@@ -17,6 +17,7 @@ from cadence.plans.warehouse import TrackWarehouse
 from cadence.sources.releases import Release, current_tables, row_counts
 from cadence.sources.sinks import read_partitioned, write_run_partition
 from cadence.sources.storage import table_path
+from cadence.sources.tables import COUNTRY_SEED_SCHEMA, SUITE_CATALOG_SCHEMA
 from tests.rows import raw_rows
 
 DAY = [dt.datetime(2027, 1, d, 12) for d in range(1, 8)]
@@ -164,3 +165,21 @@ def test_only_the_latest_day_is_left_out(spark):
     rows = [DAY[0], DAY[1], DAY[1].replace(hour=0), None, DAY[1].replace(hour=23, minute=59)]
     left = without_latest_day(raw_rows(spark, *[{"_loaded_at": at} for at in rows]))
     assert sorted([r._loaded_at for r in left.collect()], key=str) == sorted([DAY[0], None], key=str)
+
+
+def test_check_runs_are_compared_with_room_for_one_build(spark, tmp_path, monkeypatch):
+    raw_rows(spark, {"track_name": None, "_loaded_at": DAY[0]}, {"track_name": None, "_loaded_at": DAY[1]}).write.parquet(f"{tmp_path}/tracks_raw.parquet")
+    spark.createDataFrame([("AA", "A", "r")], COUNTRY_SEED_SCHEMA).write.parquet(f"{tmp_path}/country_seed.parquet")
+    check = {"table_name": "tracks_raw", "check_id": "named", "check_type": "not_null", "column_name": "track_name", "severity": "warn"}
+    rows = [tuple(check.get(c) for c in SUITE_CATALOG_SCHEMA.names)]
+    spark.createDataFrame(rows, SUITE_CATALOG_SCHEMA).write.parquet(f"{tmp_path}/suite_catalog.parquet")
+    written = []
+
+    def few_models(wh, write):
+        models = {name: write(wh.raw, name) for name in ("raw_tracks", *scheduled.CATALOG_NAMES.values())}
+        written.append({name: df.inputFiles()[0].rsplit("/", 1)[0] for name, df in models.items()})
+        return models
+
+    monkeypatch.setattr(scheduled, "materialize", few_models)
+    assert [tuple(r) for r in scheduled.check_regressions(spark, str(tmp_path)).collect()] == [("named", "warn", 1, 2, "worse")]
+    assert written[0] == written[1] and written[0]["raw_tracks"].endswith("/tracks_raw.parquet")
