@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cadence.functions import simple_lower, surrogate_key
-from cadence.operators.dedup import SortKey, sort_key
+from cadence.operators.dedup import SortKey, sort_key, split_by_repetition
 from cadence.plans.intermediate import CREDIT_SEPARATORS
 
 #: Unicode white space.
@@ -51,7 +51,7 @@ def missed_duplicates(deduplicated: DataFrame) -> DataFrame:
     """Deduplicated tracks whose name, artist and album have the plain forms of another track's.
 
     Each names the track of its group to keep, the most popular one. A NULL album is empty;
-    a NULL artist is like no text. ``deduplicated`` is read twice, so give a stored copy.
+    a NULL artist is like no text. ``deduplicated`` is read several times, so give a stored copy.
     """
     album = F.coalesce("album_name", F.lit(""))
     keyed = deduplicated.select(
@@ -59,6 +59,8 @@ def missed_duplicates(deduplicated: DataFrame) -> DataFrame:
         plain_form(F.col("track_name")).alias("_name"), plain_form(F.col("artist_names_raw")).alias("_artist"), plain_form(album).alias("_album"),
     )
     keyed = keyed.select("track_id", "track_name", "place", F.md5(F.to_json(F.struct("_name", "_artist", "_album"))).alias("_group"))
+    # Most tracks are alone in their group and need not be moved.
+    _, keyed = split_by_repetition(keyed, [F.col("_group")])
     groups = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("group_tracks"), F.min_by("track_id", "place").alias("keep_track_id"))
     return keyed.join(groups.where("group_tracks > 1"), "_group").select("track_id", "track_name", "keep_track_id", "group_tracks")
 
