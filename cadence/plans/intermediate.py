@@ -114,7 +114,8 @@ def duplicate_group_audit(staged: DataFrame, deduplicated: DataFrame) -> DataFra
     """Groups of two or more staged rows merged into one track, with spread of scores."""
     keyed = staged.select(*[k.alias(n) for k, n in zip(dedup_key_columns(), ["_n", "_a", "_b"])],
                           "track_id", "popularity_score")
-    groups = keyed.groupBy("_n", "_a", "_b").agg(
+    _, repeated = split_by_repetition(keyed, [F.col("_n"), F.col("_a"), F.col("_b")])
+    groups = repeated.groupBy("_n", "_a", "_b").agg(
         F.count(F.lit(1)).alias("group_rows"),
         F.count_distinct("track_id").alias("distinct_track_ids"),
         F.min("popularity_score").alias("min_popularity"),
