@@ -113,22 +113,29 @@ def keep_best(
     return grouped.select(*out)
 
 
-def split_by_repetition(df: DataFrame, keys: Sequence[Column], marks: int = MARKS) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``df`` in two parts: keys that surely occur once, and all others.
+def split_by_hashes(df: DataFrame, keys: Sequence[Column], hashes: DataFrame, marks: int = MARKS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` in two parts: keys that are surely not among ``hashes``, and all others.
 
-    Hashes of the keys are counted, and each repeated one sets one of ``marks`` bits, which
-    every row looks up. Rows with a repeated key are all in the second part. Rows whose hash
-    shares a bit with a repeated one are there too, so treat it like any table.
+    ``hashes`` has one column, ``xxhash64`` of other keys. Each sets one of ``marks`` bits, which
+    every row looks up. A row whose hash only shares a bit with one of them is in the second part too.
     """
-    key = F.xxhash64(*keys)
     place = lambda hashed: F.pmod(hashed, F.lit(marks))
-    repeated = df.groupBy(key.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    found = repeated.select(place(F.col("_hash")).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part")).agg(
+    found = hashes.toDF("_hash").select(place(F.col("_hash")).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")
     )
-    placed = df.withColumn("_place", place(key))
+    placed = df.withColumn("_place", place(F.xxhash64(*keys)))
     marked = placed.join(F.broadcast(found), F.bitmap_bucket_number("_place") == F.col("_part"), "left")
     bit = F.bitmap_bit_position("_place")
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     is_marked = F.coalesce(F.bit_get(byte, (bit % 8).cast("int")) == 1, F.lit(False))
     return marked.where(~is_marked).select(*df.columns), marked.where(is_marked).select(*df.columns)
+
+
+def split_by_repetition(df: DataFrame, keys: Sequence[Column], marks: int = MARKS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` in two parts: keys that surely occur once, and all others.
+
+    Rows with a repeated key are all in the second part. Rows whose hash shares a bit with a
+    repeated one are there too, so treat it like any table.
+    """
+    repeated = df.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return split_by_hashes(df, keys, repeated.select("_hash"), marks)

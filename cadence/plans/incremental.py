@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cadence.functions import utc_date
-from cadence.operators.dedup import SortKey, sort_key
+from cadence.operators.dedup import SortKey, sort_key, split_by_hashes
 from cadence.plans.intermediate import dedup_key_columns
 from cadence.plans.quality import SCORECARD_METRICS, scorecard_counts
 
@@ -61,12 +61,16 @@ def catalogue_changes(log: DataFrame | None, staged: DataFrame, loads: Sequence[
     One row for each date and group whose best row changed: ``load_date``, ``track_group``,
     ``place`` (its order as text), ``new`` and ``old`` (NULL for a new track). ``log`` is the
     log so far; its rows of the same dates are left out, so that a repeated load gives the
-    same part again. Only groups that the loads touch are compared.
+    same part again. Only groups that the loads touch are compared: bits of their hashes go to
+    the stored rows, so the rest of the log stays where it is.
     """
     found = _best_of_loads(staged).withColumn("added", F.lit(True))
     if log is not None:
         others = log.where(~F.col("load_date").isin(list(loads))).select("load_date", "track_group", "new", "place", F.lit(False).alias("added"))
-        found = found.unionByName(others.join(found.select("track_group").distinct(), "track_group", "left_semi"))
+        loaded = staged.where("_loaded_at is not null").select(F.xxhash64(track_group()))
+        # A few rows of other groups come along; they have nothing to be compared with.
+        _, touched = split_by_hashes(others, [F.col("track_group")], loaded)
+        found = found.unionByName(touched)
     # A group has a row for each load at most.
     earlier = Window.partitionBy("track_group").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     found = found.withColumn("best", F.min(F.struct("place", "new")).over(earlier))

@@ -46,6 +46,24 @@ def staged(spark, rows):
     return stage_tracks(raw_rows(spark, *rows), CTX.now, CTX.run_id)
 
 
+def test_stored_rows_of_other_groups_are_not_moved(spark):
+    days = [FIRST, FIRST + dt.timedelta(days=1)]
+    loaded = [dt.datetime.combine(d, dt.time(9)) for d in days]
+    old = staged(spark, [{"track_name": f"Song {i}", "popularity": 5, "_loaded_at": loaded[0]} for i in range(200)])
+    first = incremental.catalogue_changes(None, old, days[:1])
+    log = spark.createDataFrame(first.collect(), first.schema)
+    new = staged(spark, [{"track_name": "Song 3", "popularity": 7, "_loaded_at": loaded[1]}])
+    changes = incremental.catalogue_changes(log, new, days[1:])
+    assert [(r.old.popularity_score, r.new.popularity_score) for r in changes.collect()] == [(5, 7)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the log were large
+    try:
+        plan = incremental.catalogue_changes(log, new, days[1:])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_an_updated_catalogue_equals_a_full_build(spark):
     rows = deliveries()
     all_staged = staged(spark, rows + [{"track_name": "never loaded", "_loaded_at": None}]).cache()

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadence.operators import checks as ck
-from cadence.operators.dedup import split_by_repetition
+from cadence.operators.dedup import split_by_hashes, split_by_repetition
 from cadence.operators.ranking import approx_percent_rank, exact_percent_rank, exact_quantiles, exact_quantiles_of, integer_percent_rank, value_ranks
 from cadence.operators.suite import Check, failing_rows, run_checks
 from cadence.plans import history, quality
@@ -294,6 +294,13 @@ def test_rows_with_repeated_keys_are_told_from_single_ones(spark, marks):
         assert sorted(single) == list(range(300))
 
 
+def test_rows_are_told_apart_by_hashes_of_other_keys(spark):
+    df = spark.createDataFrame([(i, f"key {i}") for i in range(300)] + [(300, None)], "id int, a string").repartition(3)
+    wanted = df.where("id % 50 = 0").select(F.xxhash64("a"))
+    others, found = ([r.id for r in part.collect()] for part in split_by_hashes(df, [F.col("a")], wanted))
+    assert sorted(others + found) == list(range(301)) and sorted(found) == list(range(0, 301, 50))
+
+
 def test_repeated_values_are_counted_among_many_single_ones(spark):
     df = spark.createDataFrame([(str(i % 500),) for i in range(503)] + [(None,)] * 3, "v string").repartition(4)
     decl = [Check("u", "unique", "t", "v"), Check("c", "unique_combination", "t", columns=("v",)), Check("d", "distinct_count_below", "t", "v", max_value=500)]
