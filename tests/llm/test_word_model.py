@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Row
 
 from cadence.llm import perplexity
-from cadence.llm.perplexity import WordLevel, discounts, pack_sorted, pair_level, score_documents, unpack_sorted
+from cadence.llm.perplexity import PairLevel, WordLevel, discounts, pack_sorted, score_documents, unpack_sorted
 
 
 def made_up_prose() -> list[str | None]:
@@ -22,12 +22,12 @@ def made_up_prose() -> list[str | None]:
     return texts + texts[:20] + [f"{t} only{i}" for i, t in enumerate(texts[:30])] + [None, "", " \n", "one", "w1\x0bw2\tw1"]
 
 
-def brute_losses(texts: list[str | None], one_in: int) -> list[float | None]:
+def brute_losses(texts: list[str | None]) -> list[float | None]:
     """Mean loss of every text, counted with dictionaries."""
     read = [(t or "").encode().split() for t in texts]
-    pairs = Counter((v, w) for words in read for v, w in zip([None, *words], words))
+    triples = {t for words in read for t in zip([None, None, *words], [None, *words], words)}
+    pairs = Counter((v, w) for _, v, w in triples)
     contexts = Counter(w for _, w in pairs)
-    common = {w for w, n in contexts.items() if n * one_in >= len(pairs)}
     d = discounts([sum(n == k for n in contexts.values()) for k in (1, 2, 3, 4)])
     taken = sum(1 if n == 1 else d[min(n, 3)] for n in contexts.values())
     known = sum(n > 1 for n in contexts.values())
@@ -36,33 +36,29 @@ def brute_losses(texts: list[str | None], one_in: int) -> list[float | None]:
         n = contexts[w]
         return (n - d[min(n, 3)] if n > 1 else 0) / len(pairs) + taken / len(pairs) / (known + 1)
 
-    both = {p: n for p, n in pairs.items() if p[0] in common and p[1] in common}
-    e = discounts([sum(n == k for n in both.values()) for k in (1, 2, 3, 4)])
+    e = discounts([sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)])
     follows = Counter()
     kept = Counter()
     for (v, w), n in pairs.items():
         follows[v] += n
-        if (v, w) in both:
+        if n > 1:
             kept[v] += n - e[min(n, 3)]
 
     def after(v, w):
-        if v not in common or not follows[v]:
-            return alone(w)
-        own = both[v, w] - e[min(both[v, w], 3)] if (v, w) in both else 0
-        return own / follows[v] + max(1 - kept[v] / follows[v], 1e-9) * alone(w)
+        own = pairs[v, w] - e[min(pairs[v, w], 3)] if pairs[v, w] > 1 else 0
+        return own / follows[v] + (1 - kept[v] / follows[v]) * alone(w)
 
     return [-sum(math.log(after(v, w)) for v, w in zip([None, *x], x)) / len(x) if x else None for x in read]
 
 
-@pytest.mark.parametrize("chunk, group, one_in", [(perplexity.CHUNK_CHARS, perplexity.GROUP_WORDS, 1000), (700, 300, 60)])
-def test_losses_equal_plain_counting(spark, monkeypatch, chunk, group, one_in):
+@pytest.mark.parametrize("chunk, group", [(perplexity.CHUNK_CHARS, perplexity.GROUP_WORDS), (700, 60)])
+def test_losses_equal_plain_counting(spark, monkeypatch, chunk, group):
     monkeypatch.setattr(perplexity, "CHUNK_CHARS", chunk)
     monkeypatch.setattr(perplexity, "GROUP_WORDS", group)
-    monkeypatch.setattr(perplexity, "COMMON_ONE_IN", one_in)
     texts = made_up_prose()
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(3)
     got = {r.doc_id: r.log_perplexity for r in score_documents(docs).collect()}
-    want = brute_losses(texts, one_in)
+    want = brute_losses(texts)
     assert len(got) == len(texts)
     for i, loss in enumerate(want):
         assert got[i] is None if loss is None else got[i] == pytest.approx(loss)
@@ -74,10 +70,12 @@ def test_probabilities_add_up_to_one():
     level = WordLevel.fit(seen)
     single = np.exp(level.log_p(np.append(contexts[3:], 1)))  # every known word, and all unknown ones together
     assert single.sum() == pytest.approx(1)
-    common = np.exp(level.log_p(contexts[-2:]))
-    added = np.exp(pair_level(np.array([[5, 2, 9], [1, 0, 3]]), np.log(common)))
-    for before in range(3):
-        assert (common * added[before, :2]).sum() + (1 - common.sum()) * added[before, 2] == pytest.approx(1)
+    pairs = PairLevel.fit([5, 3, 2, 1])
+    totals = np.array([[0, 0, 1, 2, 0, 9, 4, 0], [1, 0, 0, 0, 0, 0, 0, 1], [3, 3, 2, 2, 1, 1, 0, 0]])  # the last is an unknown word
+    for of in totals:
+        left = pairs.left((of == 1).sum(), (of == 2).sum(), (of > 2).sum())
+        assert np.exp(pairs.log_p(of * (of > 1), of.sum(), left, np.log(single))).sum() == pytest.approx(1)
+        assert np.exp(pairs.log_p(of, of.sum(), left, np.log(single))).sum() == pytest.approx(1)
 
 
 def test_sorted_keys_come_back():
