@@ -30,7 +30,7 @@ _LOSSES = ("log_perplexity", "log_perplexity_alone")
 _TALLY = ("contexts", "follows", "followers", "n1", "n2", "n3", "n4")
 #: What a chunk learns of each of its words: the different words before it,
 #: how many contexts all pairs that it begins have, and how many of these are left to the words alone.
-_KNOWN = {"contexts": np.int64, "follows": np.int64, "left": np.float64}
+_KNOWN = {"contexts": np.int64, "follows": np.int64, "left": np.float32}
 _COUNTED = f"chunk long, cell long, totals binary, tallies array<struct<word: int, {', '.join(f'{c}: long' for c in _TALLY)}>>"
 
 
@@ -290,7 +290,7 @@ def answer_words(asked: DataFrame, words: DataFrame, bits: int) -> DataFrame:
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys = known["word"].to_numpy().view(np.uint32)
         order = np.argsort(keys)
-        values = [np.append(known[c].to_numpy()[order], kind(1)) for c, kind in _KNOWN.items()]
+        values = [np.append(known[c].to_numpy()[order].astype(kind), kind(1)) for c, kind in _KNOWN.items()]
         at = [places(keys[order], unpack_sorted(w.as_py(), np.uint32)) for w in asked["words"]]
         answers = [pa.array([pack(v[a]) for a in at], pa.binary()) for v in values]
         return pa.table([asked["chunk"], asked["cell"], *answers], names=["chunk", "cell", *_KNOWN])
@@ -346,11 +346,11 @@ def log_perplexities(space: Workspace, docs: DataFrame) -> DataFrame:
                     log_alone = level.log_p(contexts)[words]
                     log_p = pair_level.log_p(totals, follows[before], left[before], log_alone)
                 n = held.field("n_words").to_numpy()
-                losses = []
+                losses = []  # rounded, so that texts of equally likely words are equal
                 for log in (log_p, log_alone):
                     sums = [np.concatenate([[0.0], np.cumsum(x)]) for x in (log, log**2)]
                     mean, square = ((s[ends] - s[ends - n]) / np.maximum(n, 1) for s in sums)
-                    losses += [pa.array(x, mask=n == 0) for x in (-mean, np.sqrt(np.maximum(square - mean**2, 0)))]
+                    losses += [pa.array(x, mask=n == 0) for x in (np.round(-mean, 6), np.sqrt(np.maximum(square - mean**2, 0)))]
                 fields = [held.field(i) for i in range(held.type.num_fields)]
                 names = [c for loss in _LOSSES for c in (loss, f"{loss}_spread")]
                 yield pa.RecordBatch.from_arrays([*fields, *losses], names=[*(f.name for f in held.type), *names])
